@@ -26,7 +26,7 @@ def date_plus_clock(local_time: Column, clock: Column) -> Column:
 
 def prefix_date(c: Column, length: int = 11, pattern: str = PROCEDURE_DATE_PATTERN) -> Column:
     """The first ``length`` characters read as a date; null when unreadable."""
-    return F.try_to_date(F.substring(c, 1, length), F.lit(pattern))
+    return F.try_to_date(F.substring(c, 1, length), pattern)
 
 
 def clock_text(c: Column) -> Column:
