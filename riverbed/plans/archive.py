@@ -145,3 +145,62 @@ def validation_report(spark: SparkSession, data_dir: str, offset: str = OFFSET,
     entry = spark.range(1).select(F.lit(SOURCE).alias("source_table"), F.lit(ARCHIVE).alias("target_table"))
     append_manifest(entry, f"{out_dir}/manifest")
     return report(spark.read.parquet(f"{out_dir}/comparison"), read_manifest(spark, f"{out_dir}/manifest"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Column layout of the readings tables: (name, kind), kind being int, text, ts, date,
+# decimal or double.
+READINGS_LAYOUT = (
+    ("reading_id", "int"), ("atmosphere_id", "text"), ("observation_time", "ts"), ("obs_date", "date"),
+    ("temperature", "text"), ("humidity", "text"), ("cloud_cover", "text"), ("wind_direction", "text"),
+    ("wind_degree", "text"), ("wind_speed", "text"), ("is_day", "text"), ("is_latest", "int"),
+    ("weather_id", "int"), ("latitude", "decimal"), ("rainfall_mm", "double"))
+
+
+def _archive_column(name: str, kind: str) -> str:
+    if kind == "ts":
+        return f"strftime({name} + INTERVAL 5 HOUR, '%Y-%m-%d %H:%M:%S') AS {name}"
+    if kind == "date":
+        return f"strftime({name}, '%Y-%m-%d') AS {name}"
+    return name
+
+
+ARCHIVE_AT_OFFSET = (
+    "SELECT " + ", ".join(_archive_column(n, k) for n, k in READINGS_LAYOUT) + ", "
+    + _archive_column("load_dttm", "ts") + " FROM readings_archive")
+
+
+def _sentinels(name: str, kind: str) -> str:
+    if kind == "double":
+        return f"count_if(isnan({name}))"
+    if kind == "text":
+        return f"count_if({name} = '' OR upper({name}) IN ('NULL', 'NONE'))"
+    return "0"
+
+
+NULL_AND_SENTINEL_COUNTS = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS column_name, count_if({n} IS NULL) AS null_count, "
+    f"CAST({_sentinels(n, k)} AS BIGINT) AS sentinel_count FROM readings_archive"
+    for n, k in READINGS_LAYOUT)
+
+
+def _numeric_stat(fn: str, name: str, kind: str) -> str:
+    if kind in ("int", "decimal", "double"):
+        return f"CAST({fn}({name}) AS DOUBLE)"
+    return "CAST(NULL AS DOUBLE)"
+
+
+NUMERIC_COLUMN_STATS = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS column_name, count({n}) AS count, {_numeric_stat('min', n, k)} AS min_value, "
+    f"{_numeric_stat('max', n, k)} AS max_value, count_if({n} IS NULL) AS null_count FROM readings_prod"
+    for n, k in READINGS_LAYOUT)
+
+FIRST_ROWS_BY_KEY = """
+(SELECT 'source' AS side, CAST(row_number() OVER (ORDER BY reading_id) AS INTEGER) AS rank,
+        reading_id, atmosphere_id, temperature, humidity
+ FROM readings_prod ORDER BY reading_id LIMIT 5)
+UNION ALL
+(SELECT 'archive' AS side, CAST(row_number() OVER (ORDER BY reading_id) AS INTEGER) AS rank,
+        reading_id, atmosphere_id, temperature, humidity
+ FROM readings_archive ORDER BY reading_id LIMIT 5)
+"""

@@ -82,3 +82,105 @@ def load_time_clock_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load times of the archive rendered as the dashboard clock."""
     return read_table(spark, data_dir, "readings_archive").select(
         "reading_id", clock_text(F.col("load_dttm")).alias("clock"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _num(col: str, marker: str) -> str:
+    return f"TRY_CAST(split_part({col}, '{marker}', 1) AS DOUBLE)"
+
+
+def _current(expr: str) -> str:
+    return f"max(CASE WHEN is_latest = 1 THEN {expr} END)"
+
+
+CURRENT_MEASURES = f"""
+SELECT atmosphere_id,
+       {_current('wind_direction')} AS wind_direction,
+       {_current(_num('temperature', '°C'))} AS temperature,
+       {_current(_num('humidity', '%'))} AS humidity,
+       {_current('observation_time')} AS observation_time
+FROM readings_prod GROUP BY atmosphere_id
+"""
+
+WIND_GAUGE_BANDS = f"""
+WITH g AS (SELECT atmosphere_id, {_current(_num('wind_speed', ' '))} AS speed
+           FROM readings_prod GROUP BY atmosphere_id)
+SELECT atmosphere_id, speed, CAST(CAST(trunc(speed) AS BIGINT) AS VARCHAR) || ' Km/hr' AS label,
+       CASE WHEN speed >= 0 AND speed < 38 THEN 'green'
+            WHEN speed >= 38 AND speed < 74 THEN 'orange'
+            WHEN speed >= 74 AND speed <= 100 THEN 'red' END AS band
+FROM g WHERE speed IS NOT NULL
+"""
+
+TEMPERATURE_GAUGE_BANDS = f"""
+WITH g AS (SELECT atmosphere_id, {_current(_num('temperature', '°C'))} AS temperature
+           FROM readings_prod GROUP BY atmosphere_id)
+SELECT atmosphere_id, temperature,
+       CASE WHEN temperature >= 10 AND temperature < 25 THEN 1
+            WHEN temperature >= 25 AND temperature < 35 THEN 2
+            WHEN temperature >= 35 AND temperature <= 100 THEN 3 END AS band
+FROM g WHERE temperature IS NOT NULL
+"""
+
+HUMIDITY_GAP_TO_FULL = f"""
+WITH g AS (SELECT atmosphere_id, {_current(_num('humidity', '%'))} AS humidity
+           FROM readings_prod GROUP BY atmosphere_id)
+SELECT atmosphere_id, humidity, 100 - humidity AS gap FROM g WHERE humidity IS NOT NULL
+"""
+
+HUMIDITY_SHARE_OF_MAX = f"""
+WITH g AS (SELECT atmosphere_id, {_current(_num('humidity', '%'))} AS humidity
+           FROM readings_prod GROUP BY atmosphere_id),
+     o AS (SELECT {_current(_num('humidity', '%'))} AS overall FROM readings_prod)
+SELECT atmosphere_id, humidity,
+       CASE WHEN overall IS NULL OR overall = 0 THEN NULL ELSE humidity / overall END AS share
+FROM g, o WHERE humidity IS NOT NULL
+"""
+
+READINGS_AS_NUMBERS = f"""
+SELECT reading_id, {_num('temperature', '°C')} AS temperature, {_num('humidity', '%')} AS humidity,
+       {_num('cloud_cover', '%')} AS cloud_cover, {_num('wind_degree', '°')} AS wind_degree,
+       {_num('wind_speed', ' ')} AS wind_speed
+FROM readings_prod
+"""
+
+PERCENTAGES_AS_FRACTIONS = f"""
+SELECT reading_id, {_num('humidity', '%')} / 100.0 AS humidity_fraction,
+       {_num('cloud_cover', '%')} / 100.0 AS cloud_fraction
+FROM readings_prod
+"""
+
+LOAD_TIME_CLOCK = """
+SELECT reading_id, strftime(load_dttm, '%d-%m-%Y %I:%M:%S %p') AS clock FROM readings_archive
+"""
+
+CALENDAR_DAYS = """
+WITH s AS (SELECT year(min(observation_time)) AS y0, year(max(observation_time)) AS y1 FROM readings_prod),
+     d AS (SELECT CAST(t.d AS DATE) AS date
+           FROM s, generate_series(make_date(s.y0, 1, 1)::TIMESTAMP, make_date(s.y1, 12, 31)::TIMESTAMP,
+                                   INTERVAL 1 DAY) AS t(d))
+SELECT date, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+       monthname(date) AS month_name, CAST(quarter(date) AS INTEGER) AS quarter,
+       'Qtr ' || quarter(date) AS quarter_label, CAST(day(date) AS INTEGER) AS day
+FROM d
+"""
+
+READINGS_WITH_CALENDAR = f"""
+WITH cal AS ({CALENDAR_DAYS})
+SELECT r.reading_id, cal.date, cal.year, cal.quarter_label, cal.month_name
+FROM readings_prod r LEFT JOIN cal ON CAST(r.observation_time AS DATE) = cal.date
+"""
+
+DATE_HIERARCHY_TOTALS = f"""
+WITH r AS (SELECT CAST(year(observation_time) AS INTEGER) AS year,
+                  CAST(quarter(observation_time) AS INTEGER) AS quarter,
+                  CAST(month(observation_time) AS INTEGER) AS month,
+                  CAST(day(observation_time) AS INTEGER) AS day,
+                  {_num('temperature', '°C')} AS t
+           FROM readings_prod)
+SELECT year, quarter, month, day,
+       CAST(GROUPING(year) + GROUPING(quarter) + GROUPING(month) + GROUPING(day) AS INTEGER) AS level,
+       count(*) AS rows, max(t) AS max_temperature
+FROM r GROUP BY ROLLUP (year, quarter, month, day)
+"""

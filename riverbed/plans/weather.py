@@ -227,3 +227,159 @@ def weather_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = _docs(spark, data_dir).select(F.try_parse_json("payload").alias("v"))
     return parsed.where(F.col("v").isNotNull()).agg(
         F.schema_of_variant_agg("v").alias("schema"), F.count(F.lit(1)).alias("documents"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Shared steps: payloads that are one JSON object, valid documents, the lookup reduced
+# to one row per country, enrichment and typed observation rows.
+
+def _j(path: str) -> str:
+    return f"json_extract_string(j, '{path}')"
+
+
+def _unit(path: str, unit: str) -> str:
+    return f"CAST(TRY_CAST({_j(path)} AS BIGINT) AS VARCHAR) || '{unit}'"
+
+
+_WEATHER_STEPS = f"""
+WITH docs AS (
+  SELECT doc_id, landed_at, CASE WHEN json_valid(payload) THEN payload END AS j FROM weather_docs),
+parsed AS (
+  SELECT doc_id, landed_at, j FROM docs WHERE j IS NOT NULL AND json_type(j) = 'OBJECT'),
+valid AS (
+  SELECT * FROM parsed
+  WHERE json_type(j, '$.request') = 'OBJECT' AND json_type(j, '$.location') = 'OBJECT'
+    AND json_type(j, '$.current') = 'OBJECT'),
+lk AS (
+  SELECT country_code, country, region FROM (
+    SELECT *, row_number() OVER (PARTITION BY country ORDER BY country_code NULLS FIRST, region NULLS FIRST) AS rn
+    FROM (SELECT DISTINCT country_code, country, region FROM country_lookup WHERE country IS NOT NULL))
+  WHERE rn = 1),
+enriched AS (
+  SELECT v.doc_id, v.landed_at, v.j, lk.country_code, lk.country, lk.region
+  FROM valid v JOIN lk ON {_j('$.location.country')} = lk.country
+  WHERE {_j('$.location.region')} NOT IN ('Anhui', 'Ghazni')),
+obs AS (
+  SELECT doc_id, landed_at, country_code, country, region,
+    country_code || right({_j('$.location.country')}, 3) AS atmosphere_id,
+    CAST(try_strptime(substr({_j('$.location.localtime')}, 1, 10) || {_j('$.current.observation_time')},
+                      '%Y-%m-%d%I:%M %p') AS TIMESTAMP) AS observation_time,
+    {_unit('$.current.temperature', '°C')} AS temperature,
+    {_unit('$.current.humidity', '%')} AS humidity,
+    {_unit('$.current.cloudcover', '%')} AS cloud_cover,
+    {_j('$.current.wind_dir')} AS wind_direction,
+    {_unit('$.current.wind_degree', '°')} AS wind_degree,
+    {_unit('$.current.wind_speed', ' Km/hr')} AS wind_speed,
+    {_j('$.current.is_day')} AS is_day,
+    TRY_CAST({_j('$.current.weather_code')} AS INTEGER) AS weather_id,
+    split_part({_j('$.request.query')}, ',', 1) AS city,
+    TRY_CAST({_j('$.location.lat')} AS DECIMAL(8,6)) AS latitude,
+    TRY_CAST({_j('$.location.lon')} AS DECIMAL(9,6)) AS longitude,
+    {_j('$.current.weather_descriptions[0]')} AS first_description
+  FROM enriched)
+"""
+
+DISTINCT_COUNTRIES = "SELECT DISTINCT country FROM country_lookup"
+
+COUNTRIES_OF_REGION = """
+SELECT country_code, country, region FROM country_lookup WHERE lower(region) = lower('Asia')
+"""
+
+CLEAN_COUNTRY_ROWS = """
+WITH t AS (SELECT DISTINCT trim(country_code) AS country_code, trim(country) AS country, trim(region) AS region
+           FROM country_lookup)
+SELECT country_code, country, region FROM (
+  SELECT *, row_number() OVER (PARTITION BY country_code ORDER BY country NULLS LAST, region NULLS LAST) AS rn
+  FROM t WHERE country_code IS NOT NULL AND country_code <> '')
+WHERE rn = 1
+"""
+
+WEATHER_OUTCOME_COUNTS = f"""
+WITH docs AS (
+  SELECT doc_id, CASE WHEN json_valid(payload) THEN payload END AS j FROM weather_docs),
+d AS (
+  SELECT doc_id, j IS NOT NULL AND json_type(j) = 'OBJECT' AS parsed,
+         CASE WHEN j IS NOT NULL THEN json_type(j, '$.current') END AS cur,
+         {_j('$.location.country')} AS country, {_j('$.location.region')} AS region
+  FROM docs)
+SELECT CASE WHEN NOT parsed THEN 'malformed'
+            WHEN cur IS NULL OR cur <> 'OBJECT' THEN 'error_response'
+            WHEN country IS NULL OR country NOT IN (SELECT country FROM country_lookup WHERE country IS NOT NULL)
+              THEN 'unknown_country'
+            WHEN region IS NULL OR region IN ('Anhui', 'Ghazni') THEN 'excluded_region'
+            ELSE 'loaded' END AS outcome,
+       count(*) AS documents
+FROM d GROUP BY 1
+"""
+
+ENRICHED_DOCUMENTS = _WEATHER_STEPS + """
+SELECT doc_id, country_code, country, region, city FROM obs
+"""
+
+OBSERVATION_ROWS = _WEATHER_STEPS + """
+SELECT doc_id, atmosphere_id, observation_time, temperature, humidity, cloud_cover, wind_direction,
+       wind_degree, wind_speed, is_day, weather_id
+FROM obs
+"""
+
+OBSERVATION_TIMES = f"""
+WITH docs AS (
+  SELECT doc_id, CASE WHEN json_valid(payload) THEN payload END AS j FROM weather_docs)
+SELECT doc_id,
+       CAST(try_strptime(substr({_j('$.location.localtime')}, 1, 10) || {_j('$.current.observation_time')},
+                         '%Y-%m-%d%I:%M %p') AS TIMESTAMP) AS observation_time
+FROM docs WHERE j IS NOT NULL AND json_type(j) = 'OBJECT' AND json_type(j, '$.current') = 'OBJECT'
+"""
+
+FIRST_COUNTRY_ROWS = _WEATHER_STEPS + """
+SELECT country_code, city, country, region, latitude, longitude FROM (
+  SELECT *, row_number() OVER (PARTITION BY country_code ORDER BY landed_at, doc_id) AS rn FROM obs)
+WHERE rn = 1
+"""
+
+FIRST_WEATHER_ROWS = _WEATHER_STEPS + """
+SELECT weather_id, first_description AS weather_descriptions FROM (
+  SELECT *, row_number() OVER (PARTITION BY weather_id ORDER BY landed_at, doc_id) AS rn
+  FROM obs WHERE weather_id IS NOT NULL)
+WHERE rn = 1
+"""
+
+FACT_AFTER_UPSERT = _WEATHER_STEPS + """
+SELECT country_code, weather_id, atmosphere_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY country_code ORDER BY landed_at DESC, doc_id DESC) AS rn FROM obs)
+WHERE rn = 1
+"""
+
+ORDERED_HISTORY = _WEATHER_STEPS + """
+SELECT atmosphere_id, observation_time, temperature, humidity, cloud_cover, wind_direction, wind_degree,
+       wind_speed, is_day,
+       CASE WHEN observation_time = max(observation_time) OVER (PARTITION BY atmosphere_id) THEN 1 ELSE 0 END
+         AS is_latest,
+       weather_id
+FROM (SELECT *, row_number() OVER (PARTITION BY atmosphere_id, observation_time
+                                   ORDER BY landed_at DESC, doc_id DESC) AS rn
+      FROM obs WHERE observation_time IS NOT NULL)
+WHERE rn = 1
+"""
+
+DEDUPED_OBSERVATIONS = _WEATHER_STEPS + """
+SELECT atmosphere_id, observation_time, temperature, humidity, wind_speed, weather_id, doc_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY atmosphere_id, observation_time ORDER BY doc_id) AS rn FROM obs)
+WHERE rn = 1
+"""
+
+STAR_SIZE_PER_DAY = _WEATHER_STEPS + """,
+days AS (SELECT DISTINCT CAST(landed_at AS DATE) AS load_date FROM weather_docs),
+o AS (SELECT *, CAST(landed_at AS DATE) AS d FROM obs),
+f AS (SELECT country_code, min(d) AS d FROM o GROUP BY country_code),
+h AS (SELECT atmosphere_id, observation_time, min(d) AS d FROM o WHERE observation_time IS NOT NULL GROUP BY 1, 2),
+c AS (SELECT atmosphere_id, min(d) AS d FROM o WHERE observation_time IS NOT NULL GROUP BY 1),
+w AS (SELECT weather_id, min(d) AS d FROM o WHERE weather_id IS NOT NULL GROUP BY 1)
+SELECT load_date,
+       (SELECT count(*) FROM f WHERE f.d <= load_date) AS fact_rows,
+       (SELECT count(*) FROM h WHERE h.d <= load_date) AS history_rows,
+       (SELECT count(*) FROM c WHERE c.d <= load_date) AS current_rows,
+       (SELECT count(*) FROM f WHERE f.d <= load_date) AS country_rows,
+       (SELECT count(*) FROM w WHERE w.d <= load_date) AS weather_rows
+FROM days
+"""
