@@ -165,14 +165,20 @@ def weather_dimension_insert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_batch_history_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Star size after each landing day, as if each day's documents were merged in order.
+    """Star size after each landing day, as if each day's documents were merged in order."""
+    docs = _docs(spark, data_dir)
+    return star_sizes_by_day(docs, W.star_rows(W.enrich(W.parse_docs(docs), _lookup(spark, data_dir))))
+
+
+def star_sizes_by_day(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Sizes of the four star tables after each landing day of ``docs``.
 
     Under the merge rules a table's size after day d is the number of its keys first seen
     on or before d, so the replay is one pass: first day per key, keys per day, running
     sums over the (few) days.
     """
-    days = _docs(spark, data_dir).select(F.to_date("landed_at").alias("load_date")).distinct()
-    rows = _rows(spark, data_dir).withColumn("load_date", F.to_date("landed_at"))
+    days = docs.select(F.to_date("landed_at").alias("load_date")).distinct()
+    rows = rows.withColumn("load_date", F.to_date("landed_at"))
     timed = F.col("observation_time").isNotNull()
     entities = {
         "fact_rows": (["country_code"], None),
