@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from riverbed.functions.time import prefix_date
 from riverbed.sources.documents import (CLINICAL_SCHEMA, PROCEDURE_TABLE_SCHEMA, _PERFORMER,
-                                        decode_xml_text, parse_xml_text)
+                                        decode_xml_text, parse_once, parse_xml_text)
 
 PROCEDURE_SECTION = "HISTORY OF PROCEDURES"
 COMPONENTS = "doc.component.structuredBody.component"
@@ -76,8 +76,7 @@ def table_rows(section_rows: DataFrame, text: str = "proc_text") -> DataFrame:
     ``ID`` attribute as pid and its first three cells as name, date text and status.
     Empty or missing cells give null and later cells stay aligned; the date is the first
     11 characters read as ``dd MMM yyyy``."""
-    parsed = section_rows.withColumn("_t", F.from_xml(F.col(text), PROCEDURE_TABLE_SCHEMA,
-                                                      {"mode": "PERMISSIVE"}))
+    parsed = parse_once(section_rows, F.from_xml(F.col(text), PROCEDURE_TABLE_SCHEMA, {"mode": "PERMISSIVE"}), "_t")
     rows = parsed.select("doc_id", "modification_time", "section_index",
                          F.posexplode(F.col("_t.tbody.tr")).alias("row_index", "tr"))
 

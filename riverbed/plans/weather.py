@@ -14,13 +14,13 @@ from riverbed.operators.merge import dedupe, history_by_arrival, insert_missing,
 from riverbed.operators.star import (build_star, empty_star, load_star, read_star,
                                      star_store)
 from riverbed.session import work_dir
-from riverbed.sources.tables import read_table
+from riverbed.sources.tables import read_table, spread
 
 DEFAULT_CUTOFF = "2025-04-01 00:00:00"
 
 
 def _docs(spark, data_dir):
-    return read_table(spark, data_dir, "weather_docs")
+    return spread(read_table(spark, data_dir, "weather_docs"))
 
 
 def _lookup(spark, data_dir):

@@ -71,6 +71,16 @@ _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 _XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 
 
+def parse_once(df: DataFrame, parse: Column, out: str) -> DataFrame:
+    """Add the parse result as column ``out``, computed exactly once per row.
+
+    The parse is emitted by a one-element generator.  Filters on parsed fields then stay
+    above it; a plain projection would let the optimizer push each filter below it and
+    repeat the parse inside every predicate that reads a field.
+    """
+    return df.select("*", F.inline(F.array(F.struct(parse.alias(out)))))
+
+
 def is_json_object(text: Column) -> Column:
     """True when the text is one valid JSON value that is an object."""
     return F.try_parse_json(text).isNotNull() & F.regexp_like(text, F.lit(r"^\s*\{"))
@@ -84,8 +94,7 @@ def parse_json_payload(df: DataFrame, payload: str = "payload", schema: T.Struct
     A type mismatch in one field only nulls that field.  The full validity check runs only
     for rows the declared parse flagged, so clean documents are parsed once.
     """
-    doc = F.from_json(F.col(payload), schema, _JSON_OPTIONS)
-    df = df.withColumn(out, doc)
+    df = parse_once(df, F.from_json(F.col(payload), schema, _JSON_OPTIONS), out)
     flagged = F.col(f"{out}.{CORRUPT}").isNotNull() | F.col(out).isNull()
     parsed = F.when(F.col(payload).isNull(), F.lit(False)).when(
         flagged, is_json_object(F.col(payload))).otherwise(F.lit(True))
@@ -132,8 +141,7 @@ def parse_xml_text(df: DataFrame, schema: T.StructType = CLINICAL_SCHEMA, text:
     """Parse XML text with a declared schema into struct ``out`` and flag ``well_formed``:
     one well-formed document whose root element is ``root``.  Malformed documents keep
     ``out`` null; their text stays available for a corrupt-record output."""
-    parsed = F.from_xml(F.col(text), schema, _XML_OPTIONS)
-    df = df.withColumn(out, parsed)
+    df = parse_once(df, F.from_xml(F.col(text), schema, _XML_OPTIONS), out)
     ok = (F.col(text).isNotNull() & F.col(out).isNotNull()
           & F.col(f"{out}.{CORRUPT}").isNull() & _root_is(F.col(text), root))
     return df.withColumn("well_formed", F.coalesce(ok, F.lit(False))).withColumn(
