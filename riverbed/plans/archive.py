@@ -204,3 +204,80 @@ UNION ALL
         reading_id, atmosphere_id, temperature, humidity
  FROM readings_archive ORDER BY reading_id LIMIT 5)
 """
+
+
+def _render(expr: str, kind: str) -> str:
+    if kind == "text":
+        return f"rtrim({expr})"
+    if kind == "ts":
+        return f"strftime({expr}, '%Y-%m-%d %H:%M:%S')"
+    if kind == "date":
+        return f"strftime({expr}, '%Y-%m-%d')"
+    if kind == "double":
+        return f"CASE WHEN isnan({expr}) THEN 'NaN' ELSE CAST({expr} AS VARCHAR) END"
+    return f"CAST({expr} AS VARCHAR)"
+
+
+def _profile_sql(table: str, layout) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT CAST({i} AS INTEGER) AS column_position, '{n}' AS column_name, "
+        f"CAST(count({n}) AS VARCHAR) AS count, {_render(f'min({n})', k)} AS min, {_render(f'max({n})', k)} AS max, "
+        f"CAST(count(*) - count({n}) AS VARCHAR) AS null_count FROM {table}"
+        for i, (n, k) in enumerate(layout, start=1))
+
+
+# The archive after the zone shift, audit column left out: its times are text.
+_ARCHIVE_LAYOUT = tuple((n, "text" if k in ("ts", "date") else k) for n, k in READINGS_LAYOUT)
+_NORMALIZED_ARCHIVE = "(" + ARCHIVE_AT_OFFSET + ")"
+
+COLUMN_PROFILE_TEXT = _profile_sql("readings_prod", READINGS_LAYOUT)
+
+_SOURCE_AND_ARCHIVE_PROFILES = (
+    "WITH src AS (" + COLUMN_PROFILE_TEXT + "),\narc AS (" + _profile_sql(_NORMALIZED_ARCHIVE, _ARCHIVE_LAYOUT) + ")")
+
+_LONG = """,
+src_long AS (SELECT column_name, s.statistic, s.value FROM src,
+  (VALUES ('count'), ('min'), ('max'), ('null_count')) AS s0(statistic),
+  LATERAL (SELECT s0.statistic, CASE s0.statistic WHEN 'count' THEN src.count WHEN 'min' THEN src.min
+           WHEN 'max' THEN src.max ELSE src.null_count END AS value) AS s),
+arc_long AS (SELECT column_name, s.statistic, s.value FROM arc,
+  (VALUES ('count'), ('min'), ('max'), ('null_count')) AS s0(statistic),
+  LATERAL (SELECT s0.statistic, CASE s0.statistic WHEN 'count' THEN arc.count WHEN 'min' THEN arc.min
+           WHEN 'max' THEN arc.max ELSE arc.null_count END AS value) AS s),
+cmp AS (SELECT coalesce(s.column_name, a.column_name) AS column_name, coalesce(s.statistic, a.statistic) AS statistic,
+               s.value AS src_value, a.value AS arc_value, s.value IS NOT DISTINCT FROM a.value AS matches
+        FROM src_long s FULL OUTER JOIN arc_long a ON s.column_name = a.column_name AND s.statistic = a.statistic)
+"""
+
+PROFILE_COMPARISON = _SOURCE_AND_ARCHIVE_PROFILES + _LONG + "SELECT * FROM cmp"
+
+PROFILE_DIFFERENCES = _SOURCE_AND_ARCHIVE_PROFILES + _LONG + (
+    "SELECT column_name, statistic, src_value, arc_value FROM cmp WHERE NOT matches")
+
+COMPARED_PAIR_REPORT = _SOURCE_AND_ARCHIVE_PROFILES + _LONG + """
+SELECT 'readings_prod' AS source_table, 'readings_archive' AS target_table,
+       count(DISTINCT column_name) AS columns_compared, count(*) AS statistics_compared,
+       count_if(NOT matches) AS mismatches,
+       CASE WHEN count_if(NOT matches) = 0 THEN 'PASSED' ELSE 'FAILED' END AS status
+FROM cmp
+"""
+
+PROFILES_SIDE_BY_SIDE = _SOURCE_AND_ARCHIVE_PROFILES + """
+SELECT s.column_name, s.count AS src_count, a.count AS arc_count, s.min AS src_min, a.min AS arc_min,
+       s.max AS src_max, a.max AS arc_max, s.null_count AS src_null_count, a.null_count AS arc_null_count,
+       (s.count IS NOT DISTINCT FROM a.count AND s.min IS NOT DISTINCT FROM a.min
+        AND s.max IS NOT DISTINCT FROM a.max AND s.null_count IS NOT DISTINCT FROM a.null_count) AS all_match
+FROM src s LEFT JOIN arc a ON s.column_name = a.column_name
+"""
+
+
+def _describe(n: str, k: str) -> str:
+    numeric = k in ("int", "decimal", "double")
+    mean = f"CAST(avg({n}) AS DOUBLE)" if numeric else "CAST(NULL AS DOUBLE)"
+    sd = f"CAST(stddev_samp({n}) AS DOUBLE)" if numeric else "CAST(NULL AS DOUBLE)"
+    return (f"SELECT '{n}' AS column_name, count({n}) AS count, {mean} AS mean, {sd} AS stddev, "
+            f"rtrim({_render(f'min({n})', k)}) AS min, rtrim({_render(f'max({n})', k)}) AS max "
+            f"FROM {_NORMALIZED_ARCHIVE}")
+
+
+DESCRIBE_STATS = "\nUNION ALL\n".join(_describe(n, k) for n, k in _ARCHIVE_LAYOUT)

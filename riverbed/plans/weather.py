@@ -389,3 +389,61 @@ SELECT load_date,
        (SELECT count(*) FROM w WHERE w.d <= load_date) AS weather_rows
 FROM days
 """
+
+ARRIVAL_HISTORY = _WEATHER_STEPS + """,
+r AS (SELECT doc_id, atmosphere_id, observation_time, weather_id, CAST(landed_at AS DATE) AS batch
+      FROM obs WHERE observation_time IS NOT NULL),
+b AS (SELECT atmosphere_id, batch, max(observation_time) AS bmax FROM r GROUP BY 1, 2)
+SELECT r.doc_id, r.atmosphere_id, r.observation_time,
+       CASE WHEN EXISTS (SELECT 1 FROM b WHERE b.atmosphere_id = r.atmosphere_id AND b.batch > r.batch
+                                          AND b.bmax >= r.observation_time) THEN 0 ELSE 1 END AS is_latest,
+       r.weather_id
+FROM r
+"""
+
+DOCUMENT_FIELDS = f"""
+WITH docs AS (
+  SELECT doc_id, CASE WHEN json_valid(payload) THEN payload END AS j FROM weather_docs),
+d AS (SELECT doc_id, CASE WHEN j IS NOT NULL AND json_type(j) = 'OBJECT' THEN j END AS j FROM docs)
+SELECT doc_id, j IS NOT NULL AS parsed,
+       CASE WHEN j IS NOT NULL THEN coalesce(json_type(j, '$.current') <> 'OBJECT', true) END AS is_error,
+       {_j('$.request.query')} AS query, {_j('$.location.country')} AS country,
+       {_j('$.location.region')} AS region, {_j('$.location.localtime')} AS localtime,
+       TRY_CAST({_j('$.current.weather_code')} AS BIGINT) AS weather_code,
+       CASE WHEN json_type(j, '$.current.weather_descriptions') = 'ARRAY'
+            THEN json_extract_string(j, '$.current.weather_descriptions[*]') END AS descriptions
+FROM d
+"""
+
+_STAR = _WEATHER_STEPS + """,
+fact AS (SELECT country_code, weather_id, atmosphere_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY country_code ORDER BY landed_at DESC, doc_id DESC) AS rn FROM obs)
+  WHERE rn = 1),
+cty AS (SELECT country_code, city, country, region, latitude, longitude FROM (
+  SELECT *, row_number() OVER (PARTITION BY country_code ORDER BY landed_at, doc_id) AS rn FROM obs) WHERE rn = 1),
+wx AS (SELECT weather_id, first_description AS description FROM (
+  SELECT *, row_number() OVER (PARTITION BY weather_id ORDER BY landed_at, doc_id) AS rn
+  FROM obs WHERE weather_id IS NOT NULL) WHERE rn = 1),
+hist AS (SELECT atmosphere_id, observation_time, weather_id,
+                CASE WHEN observation_time = max(observation_time) OVER (PARTITION BY atmosphere_id)
+                     THEN 1 ELSE 0 END AS is_latest
+         FROM (SELECT *, row_number() OVER (PARTITION BY atmosphere_id, observation_time
+                                            ORDER BY landed_at DESC, doc_id DESC) AS rn
+               FROM obs WHERE observation_time IS NOT NULL) WHERE rn = 1)
+"""
+
+STAR_VIEW_ROWS = _STAR + """
+SELECT h.atmosphere_id, h.observation_time, h.is_latest, f.country_code, c.country, c.city, w.description
+FROM hist h JOIN fact f ON h.atmosphere_id = f.atmosphere_id
+LEFT JOIN cty c ON c.country_code = f.country_code
+LEFT JOIN wx w ON w.weather_id = f.weather_id
+"""
+
+MAP_POINT_ROWS = _STAR + """
+SELECT c.country, c.city, w.description, CAST(avg(c.latitude) AS DOUBLE) AS latitude,
+       CAST(avg(c.longitude) AS DOUBLE) AS longitude, max(h.observation_time) AS latest
+FROM cty c
+LEFT JOIN hist h ON h.is_latest = 1 AND h.atmosphere_id = c.country_code || right(c.country, 3)
+LEFT JOIN wx w ON w.weather_id = h.weather_id
+GROUP BY c.country, c.city, w.description
+"""
