@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riverbed.functions.time import prefix_date
+from riverbed.operators.projection import explode_ids
 from riverbed.sources.documents import (CLINICAL_SCHEMA, PROCEDURE_TABLE_SCHEMA, _PERFORMER,
                                         decode_xml_text, parse_once, parse_xml_text)
 
@@ -63,12 +64,11 @@ def addresses(parsed: DataFrame, display_name: str = PROCEDURE_SECTION) -> DataF
     df = parsed.where(F.col("well_formed")).select(
         "doc_id", "modification_time", F.posexplode(performers).alias("performer_index", "performer"))
     df = df.select("doc_id", "modification_time", "performer_index",
-                   F.col("performer.assignedEntity.Addr").alias("addr"))
-    df = df.select("*", F.posexplode(F.split(F.col("addr.id"), ",")).alias("item_index", "item"))
-    return df.select(
-        "doc_id", "modification_time", "performer_index", "item_index",
-        F.trim(F.col("item")).try_cast("long").alias("pid"),
-        *[F.col(f"addr.{src}").alias(dst) for src, dst in ADDRESS_FIELDS])
+                   F.col("performer.assignedEntity.Addr.id").alias("ids"),
+                   *[F.col(f"performer.assignedEntity.Addr.{src}").alias(dst) for src, dst in ADDRESS_FIELDS])
+    df = explode_ids(df, "ids", ",", out="pid", index="item_index")
+    return df.select("doc_id", "modification_time", "performer_index", "item_index", "pid",
+                     *[dst for _, dst in ADDRESS_FIELDS])
 
 
 def table_rows(section_rows: DataFrame, text: str = "proc_text") -> DataFrame:

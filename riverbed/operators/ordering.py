@@ -10,18 +10,25 @@ from pyspark.sql import functions as F
 
 def with_position(df: DataFrame, order: Sequence[str], name: str = "position") -> DataFrame:
     """A 1-based position under a total order, computed without a single-task window:
-    range-partition and sort, number rows within each partition, and add the row counts
-    of the partitions before it (one small aggregate)."""
+    range-partition and sort once, number rows within each partition in that order, and
+    add the row counts of the partitions before it (one aggregate of one row per
+    partition, broadcast back).
+
+    The sorted partitions are checkpointed (reliably, under the session's checkpoint
+    folder) so that counting and numbering read the very same partitions.
+    """
     cols = [F.col(c).asc_nulls_first() for c in order]
-    sorted_df = df.repartitionByRange(*cols).sortWithinPartitions(*cols).withColumn(
-        "_part", F.spark_partition_id())
-    within = Window.partitionBy("_part").orderBy(*cols)
-    numbered = sorted_df.withColumn("_n", F.row_number().over(within))
+    sorted_df = df.repartitionByRange(*cols).sortWithinPartitions(*cols).checkpoint(eager=True)
+    numbered = (sorted_df.withColumn("_part", F.spark_partition_id())
+                .withColumn("_id", F.monotonically_increasing_id()))
+    # The id is the partition index in the upper bits and the row's place in the sorted
+    # partition in the lower 33 bits.
+    numbered = numbered.withColumn("_n", F.col("_id") - F.shiftleft(F.col("_part").cast("long"), 33) + 1)
     sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
     out = numbered.join(F.broadcast(offsets), "_part")
-    return out.withColumn(name, (F.col("_offset") + F.col("_n")).cast("long")).drop("_part", "_n", "_offset")
+    return out.withColumn(name, (F.col("_offset") + F.col("_n")).cast("long")).drop("_part", "_id", "_n", "_offset")
 
 
 def listing(df: DataFrame, keys: Sequence[str], name: str = "position") -> DataFrame:

@@ -116,7 +116,7 @@ def read_json_docs(spark: SparkSession, path: str, schema: T.StructType | None =
 
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     """Landed text files as a listing (file_path, landed_at, payload): one row per file."""
-    df = spark.read.option("wholetext", True).text(path)
+    df = spark.read.text(path, wholetext=True)
     return df.select(F.col("_metadata.file_path").alias("file_path"),
                      F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
                      F.col("value").alias("payload"))
