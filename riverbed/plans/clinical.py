@@ -13,7 +13,7 @@ from riverbed.operators.merge import insert_missing, pick_per_key
 from riverbed.operators.ordering import listing, top_k
 from riverbed.session import work_dir
 from riverbed.sources.files import append_typed, csv_lines_to_rows
-from riverbed.sources.tables import read_table, spread
+from riverbed.sources.tables import read_table, spread, stage
 
 DEFAULT_CUTOFF = "2025-04-01 00:00:00"
 DEFAULT_AS_OF = "2025-01-01"
@@ -180,7 +180,7 @@ def top_procedures(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
 def procedures_per_hospital(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
                             months: int = 3) -> DataFrame:
     """Procedures per hospital over the ``months`` up to ``as_of``."""
-    parsed = _parsed(spark, data_dir)
+    parsed = stage(_parsed(spark, data_dir).drop("content", "text"))
     procs = procedure_table(C.table_rows(C.sections(parsed)))
     addrs = address_table(C.addresses(parsed))
     return recent_counts(procs, addrs, as_of, months)
@@ -188,7 +188,7 @@ def procedures_per_hospital(spark: SparkSession, data_dir: str, as_of: str = DEF
 
 def clinical_load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents and procedure rows per outcome: malformed, no_procedures or loaded."""
-    parsed = _parsed(spark, data_dir)
+    parsed = stage(_parsed(spark, data_dir).drop("content", "text"))
     per_doc = C.table_rows(C.sections(parsed)).groupBy("doc_id").agg(F.count(F.lit(1)).alias("_rows"))
     docs = parsed.select("doc_id", "well_formed").join(per_doc, "doc_id", "left")
     n = F.coalesce(F.col("_rows"), F.lit(0))

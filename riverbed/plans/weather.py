@@ -14,7 +14,7 @@ from riverbed.operators.merge import dedupe, history_by_arrival, insert_missing,
 from riverbed.operators.star import (build_star, empty_star, load_star, read_star,
                                      star_store)
 from riverbed.session import work_dir
-from riverbed.sources.tables import read_table, spread
+from riverbed.sources.tables import read_table, spread, stage
 
 DEFAULT_CUTOFF = "2025-04-01 00:00:00"
 
@@ -35,6 +35,11 @@ def _rows(spark, data_dir) -> DataFrame:
     return W.star_rows(_enriched(spark, data_dir))
 
 
+def _staged_rows(spark, data_dir) -> DataFrame:
+    """Flat star rows parsed once for plans that read them in several branches."""
+    return stage(_rows(spark, data_dir))
+
+
 def _now() -> _dt.datetime:
     return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
 
@@ -138,14 +143,14 @@ def _history_rows(spark, data_dir) -> DataFrame:
 def atmosphere_history_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versioned observation history: one row per (atmosphere_id, observation_time), the
     newest document winning, only the newest time of each key current."""
-    star = build_star(spark, _rows(spark, data_dir), None)
+    star = build_star(spark, _staged_rows(spark, data_dir), None)
     return star["history"].select(*W.HISTORY_COLUMNS)
 
 
 def atmosphere_history_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """History under the arrival rule, applied as daily batches by landing date: every
     incoming row is inserted current, closing older current rows of its key."""
-    rows = _rows(spark, data_dir).where(F.col("observation_time").isNotNull()).select(
+    rows = _staged_rows(spark, data_dir).where(F.col("observation_time").isNotNull()).select(
         "doc_id", "atmosphere_id", "observation_time", "weather_id",
         F.to_date("landed_at").alias("_batch"))
     out = history_by_arrival(rows, ["atmosphere_id"], "observation_time", "_batch")
@@ -167,7 +172,7 @@ def weather_dimension_insert(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_batch_history_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Star size after each landing day, as if each day's documents were merged in order."""
     docs = _docs(spark, data_dir)
-    return star_sizes_by_day(docs, W.star_rows(W.enrich(W.parse_docs(docs), _lookup(spark, data_dir))))
+    return star_sizes_by_day(docs, stage(W.star_rows(W.enrich(W.parse_docs(docs), _lookup(spark, data_dir)))))
 
 
 def star_sizes_by_day(docs: DataFrame, rows: DataFrame) -> DataFrame:
@@ -216,14 +221,14 @@ def weather_batch_star_load(spark: SparkSession, data_dir: str, out_dir: str | N
 def weather_star_view(spark: SparkSession, data_dir: str, country: str | None = None) -> DataFrame:
     """History rows with their fact, country and weather attributes, optionally only for
     one exact country."""
-    star = build_star(spark, _rows(spark, data_dir), _now())
+    star = build_star(spark, _staged_rows(spark, data_dir), _now())
     return star_view(star["fact"], star["history"], star["country"], star["weather"], country)
 
 
 def map_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map points per (country, city, current description): mean coordinates over country
     codes and the latest current observation time."""
-    star = build_star(spark, _rows(spark, data_dir), None)
+    star = build_star(spark, _staged_rows(spark, data_dir), None)
     return _map_points(star["country"], star["history"], star["weather"])
 
 
