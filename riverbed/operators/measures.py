@@ -166,9 +166,17 @@ def map_points(country: DataFrame, history: DataFrame, weather: DataFrame) -> Da
 
 def recent_counts(procedures: DataFrame, addresses: DataFrame, as_of: str, months: int = 3,
                   by: str = "hospital") -> DataFrame:
-    """Procedures per hospital with a date in (as_of - months, as_of]: inner join on pid."""
+    """Procedures per hospital with a date in (as_of - months, as_of], counted as the rows
+    of the inner join on pid.
+
+    Both sides are counted per key first (procedures per pid; addresses per pid and
+    hospital) and the join multiplies the counts, so a pid with many procedures and
+    many addresses never emits all its pairs.
+    """
     end = F.lit(as_of).cast("date")
     start = F.add_months(end, -months)
-    p = procedures.where((F.col("proc_date") > start) & (F.col("proc_date") <= end)).select("pid")
-    a = addresses.select("pid", by)
-    return p.join(a, "pid", "inner").groupBy(by).agg(F.count(F.lit(1)).alias("procedures"))
+    p = (procedures.where((F.col("proc_date") > start) & (F.col("proc_date") <= end))
+         .groupBy("pid").agg(F.count(F.lit(1)).alias("_procs")))
+    a = addresses.groupBy("pid", by).agg(F.count(F.lit(1)).alias("_addrs"))
+    joined = p.join(a, "pid", "inner")
+    return joined.groupBy(by).agg(F.sum(F.col("_procs") * F.col("_addrs")).cast("long").alias("procedures"))

@@ -107,3 +107,14 @@ def test_manifest_keeps_repeats_and_drops_blank_targets(spark, sf001, tmp_path):
     once = validation.validation_manifest(spark, sf001, out_dir=out).count()
     twice = validation.validation_manifest(spark, sf001, out_dir=out).count()
     assert twice == 2 * once > 0
+
+
+def test_per_hospital_counts_equal_the_pairwise_join(spark, sf001):
+    parsed = clinical._parsed(spark, sf001)
+    procs = clinical.procedure_table(clinical.C.table_rows(clinical.C.sections(parsed)))
+    addrs = clinical.address_table(clinical.C.addresses(parsed))
+    window = (F.col("proc_date") > F.lit("2024-10-01").cast("date")) & (F.col("proc_date") <= F.lit("2025-01-01").cast("date"))
+    pairs = procs.where(window).select("pid").join(addrs.select("pid", "hospital"), "pid")
+    naive = {r.hospital: r["count"] for r in pairs.groupBy("hospital").count().collect()}
+    got = {r.hospital: r.procedures for r in clinical.procedures_per_hospital(spark, sf001).collect()}
+    assert got == naive and got
