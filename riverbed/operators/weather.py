@@ -51,7 +51,7 @@ def doc_fields(parsed: DataFrame) -> DataFrame:
 
 
 def clean_lookup(raw: DataFrame) -> DataFrame:
-    """Country reference: trim all three columns, drop blank or null codes, one row per
+    """Country lookup: trim all three columns, drop blank or null codes, one row per
     code (exact copies once; otherwise the smallest (country, region), nulls last)."""
     trimmed = raw.select(*[F.trim(F.col(c)).alias(c) for c in ("country_code", "country", "region")])
     trimmed = trimmed.where(F.col("country_code").isNotNull() & (F.col("country_code") != ""))

@@ -147,7 +147,7 @@ def validation_report(spark: SparkSession, data_dir: str, offset: str = OFFSET,
     return report(spark.read.parquet(f"{out_dir}/comparison"), read_manifest(spark, f"{out_dir}/manifest"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results in SQL (DuckDB)
 # Column layout of the readings tables: (name, kind), kind being int, text, ts, date,
 # decimal or double.
 READINGS_LAYOUT = (

@@ -84,7 +84,7 @@ def load_time_clock_text(spark: SparkSession, data_dir: str) -> DataFrame:
         "reading_id", clock_text(F.col("load_dttm")).alias("clock"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results in SQL (DuckDB)
 
 def _num(col: str, marker: str) -> str:
     return f"TRY_CAST(split_part({col}, '{marker}', 1) AS DOUBLE)"

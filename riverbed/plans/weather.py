@@ -61,7 +61,7 @@ def weather_load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def country_lookup_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed country reference as one clean row per country code."""
+    """The landed country lookup as one clean row per country code."""
     return W.clean_lookup(_lookup(spark, data_dir))
 
 
@@ -240,7 +240,7 @@ def weather_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
         F.schema_of_variant_agg("v").alias("schema"), F.count(F.lit(1)).alias("documents"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results in SQL (DuckDB)
 # Shared steps: payloads that are one JSON object, valid documents, the lookup reduced
 # to one row per country, enrichment and typed observation rows.
 
