@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riverbed.sources.tables import stage
+
 
 def with_position(df: DataFrame, order: Sequence[str], name: str = "position") -> DataFrame:
     """A 1-based position under a total order, computed without a single-task window:
@@ -18,7 +20,7 @@ def with_position(df: DataFrame, order: Sequence[str], name: str = "position") -
     folder) so that counting and numbering read the very same partitions.
     """
     cols = [F.col(c).asc_nulls_first() for c in order]
-    sorted_df = df.repartitionByRange(*cols).sortWithinPartitions(*cols).checkpoint(eager=True)
+    sorted_df = stage(df.repartitionByRange(*cols).sortWithinPartitions(*cols))
     numbered = (sorted_df.withColumn("_part", F.spark_partition_id())
                 .withColumn("_id", F.monotonically_increasing_id()))
     # The id is the partition index in the upper bits and the row's place in the sorted

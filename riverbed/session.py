@@ -49,3 +49,16 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """
     base = checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir")
     return f"{base.rstrip('/')}/riverbed/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The context's checkpoint folder, taken from the session's ``spark.checkpoint.dir``
+    when the context lacks it; only when neither names one, a folder under the
+    warehouse."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    root = spark.conf.get("spark.checkpoint.dir", None) or work_dir(spark, "checkpoints")
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir()

@@ -32,18 +32,14 @@ def stage(df: DataFrame) -> DataFrame:
     """Materialise a frame that several branches of one plan read, so the work behind it
     (document parsing) runs once.
 
-    A reliable checkpoint under the session's checkpoint folder when one is set, else a
-    Parquet table in a fresh work folder; either way the lineage is cut and a lost
-    executor does not force a re-parse.
+    A reliable checkpoint under the session's checkpoint folder: the lineage is cut, and
+    a lost executor does not force the work to be redone.  Partitions and their order
+    are kept.
     """
-    from riverbed.session import checkpoint_root, work_dir
-
-    spark = df.sparkSession
-    if checkpoint_root(spark):
-        return df.checkpoint(eager=True)
-    path = work_dir(spark, "stage")
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    from riverbed.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def scan(df: DataFrame, where: str | None = None, columns: list[str] | None = None) -> DataFrame:
