@@ -29,9 +29,14 @@ def parse_clinical(docs: DataFrame, content: str = "content") -> DataFrame:
     return parse_xml_text(decode_xml_text(docs, content), CLINICAL_SCHEMA, root="document")
 
 
+def _sections_in_order():
+    # Components that hold a section, in document order.
+    return F.filter(F.coalesce(F.col(COMPONENTS), F.array()), lambda c: c["section"].isNotNull())
+
+
 def section_titles(parsed: DataFrame) -> DataFrame:
     """The display name of every section in document order; null when not well formed."""
-    titles = F.transform(F.coalesce(F.col(COMPONENTS), F.array()), lambda c: c["section"]["code"]["_displayName"])
+    titles = F.transform(_sections_in_order(), lambda c: c["section"]["code"]["_displayName"])
     return parsed.select("doc_id", "well_formed",
                          F.when(F.col("well_formed"), titles).alias("sections"))
 
@@ -40,7 +45,7 @@ def sections(parsed: DataFrame, display_name: str = PROCEDURE_SECTION) -> DataFr
     """One row per section titled ``display_name`` (exact), with its 0-based position
     among the document's sections and its text (embedded markup kept as text)."""
     df = parsed.where(F.col("well_formed")).select(
-        "doc_id", "modification_time", F.posexplode(F.col(COMPONENTS)).alias("section_index", "component"))
+        "doc_id", "modification_time", F.posexplode(_sections_in_order()).alias("section_index", "component"))
     return df.where(F.col("component.section.code._displayName") == display_name).select(
         "doc_id", "modification_time", "section_index",
         F.col("component.section.text").alias("proc_text"),
@@ -55,7 +60,7 @@ def addresses(parsed: DataFrame, display_name: str = PROCEDURE_SECTION) -> DataF
     number)."""
     no_perf = F.array().cast(T.ArrayType(_PERFORMER))
     no_list = F.array().cast(T.ArrayType(T.ArrayType(_PERFORMER)))
-    procedure_sections = F.filter(F.coalesce(F.col(COMPONENTS), F.array()),
+    procedure_sections = F.filter(_sections_in_order(),
                                   lambda c: c["section"]["code"]["_displayName"] == display_name)
     per_section = F.transform(procedure_sections, lambda c: F.flatten(F.coalesce(F.transform(
         F.filter(c["section"]["entry"], lambda e: e["procedure"].isNotNull()),
