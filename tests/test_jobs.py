@@ -92,7 +92,8 @@ def test_validation_run_appends_once_per_day(spark, sf001, tmp_path):
     first = validation.cross_env_validation_run(spark, sf001, out_dir=out).collect()
     assert first and all(r.logdate.isoformat() == "2025-07-01" for r in first)
     missing = [r for r in first if r.table_name != "readings"]
-    assert missing and all((r.prod_count, r.comment, r.status) == (-1, "Table Not Present", "FAILED") for r in missing)
+    assert missing and all((r.prod_count, r.comment, r.status) == (-1, "Table Not Present", "FAILED")
+                           for r in missing), [tuple(r) for r in first]
     audit = spark.read.parquet(f"{out}/runtime_audit").collect()
     assert len(audit) == len(first)
     assert all(r.ended >= r.started and r.elapsed_ms == int((r.ended - r.started).total_seconds() * 1000)
