@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from riverbed.operators import weather as W
 from riverbed.operators.filters import lookup as region_lookup
 from riverbed.operators.measures import map_points as _map_points, star_view
-from riverbed.operators.merge import dedupe, history_by_arrival, insert_missing, pick_per_key, upsert
-from riverbed.operators.star import (build_star, empty_star, load_star, read_star,
+from riverbed.operators.merge import dedupe, history_by_arrival, pick_per_key, upsert
+from riverbed.operators.star import (build_star, load_star, read_star,
                                      star_store)
 from riverbed.session import work_dir
 from riverbed.sources.tables import read_table, spread, stage
@@ -136,10 +136,6 @@ def country_master_upsert(spark: SparkSession, data_dir: str, cutoff: str = DEFA
     return upsert(target, b, keys, W.DOC_ORDER, update)
 
 
-def _history_rows(spark, data_dir) -> DataFrame:
-    return W.split_star(_rows(spark, data_dir), None)["history"]
-
-
 def atmosphere_history_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versioned observation history: one row per (atmosphere_id, observation_time), the
     newest document winning, only the newest time of each key current."""

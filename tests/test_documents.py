@@ -6,7 +6,6 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
 
 from riverbed.operators import clinical as C
 from riverbed.operators import weather as W
