@@ -139,6 +139,12 @@ def validation_report(spark: SparkSession, data_dir: str, offset: str = OFFSET,
     table and the run manifest."""
     out_dir = out_dir or work_dir(spark, "validation_report")
     src, arc = _profiles(spark, data_dir, offset)
+    profiles = (src.withColumn("side", F.lit("source")).unionByName(arc.withColumn("side", F.lit("archive")))
+                .withColumn("source_table", F.lit(SOURCE)))
+    profiles.write.mode("overwrite").partitionBy("source_table", "side").parquet(f"{out_dir}/profiles")
+    stored = spark.read.parquet(f"{out_dir}/profiles").where(F.col("source_table") == SOURCE)
+    src = stored.where(F.col("side") == "source").drop("source_table", "side")
+    arc = stored.where(F.col("side") == "archive").drop("source_table", "side")
     comparison = compare_profiles(src, arc).select(
         F.lit(SOURCE).alias("source_table"), F.lit(ARCHIVE).alias("target_table"), "*")
     comparison.write.mode("overwrite").partitionBy("source_table").parquet(f"{out_dir}/comparison")
