@@ -71,3 +71,40 @@ def test_typed_import_and_recursive_archive(spark, tmp_path):
     nested = str(tmp_path / "archive" / "2025" / "07")
     spark.range(3).write.parquet(nested)
     assert read_archive(spark, str(tmp_path / "archive")).count() == 3
+
+
+def test_seed_csv_file_appends_by_position(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from riverbed.sources.files import seed_from_csv
+
+    csv = tmp_path / "seed.csv"
+    # A made-up seed file: header names differ from the table's; columns match by position.
+    csv.write_text('ID,What,When,State\n7,"Scan, follow-up",2024-01-02,Done\n,MRI,2024-02-03,Active\n')
+    schema = T.StructType([T.StructField("pid", T.LongType()), T.StructField("name", T.StringType()),
+                           T.StructField("proc_date", T.DateType()), T.StructField("status", T.StringType())])
+    target = str(tmp_path / "procedures")
+    assert seed_from_csv(spark, str(csv), target, schema, not_null=("pid",)) == 1
+    rows = spark.read.parquet(target).collect()
+    assert [(r.pid, r.name, r.proc_date, r.status) for r in rows] == [(7, "Scan, follow-up", dt.date(2024, 1, 2), "Done")]
+
+
+def test_typed_export_promotes_headers(spark, tmp_path):
+    from riverbed.sources.files import read_typed_export
+
+    path = tmp_path / "export.csv"
+    path.write_text("atmosphere_id,humidity,weather_id\nPEeru,78%,116\nCLile,n/a,x\n")
+    rows = read_typed_export(spark, str(path), {"humidity": "percent", "weather_id": "int"}).orderBy("atmosphere_id").collect()
+    assert [tuple(r) for r in rows] == [("CLile", None, None), ("PEeru", 0.78, 116)]
+
+
+def test_multiline_json_file_stream(spark, tmp_path):
+    from riverbed.streaming.sources import stream_json_docs
+
+    folder, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    _land(folder, [json.dumps(DOC, indent=2), json.dumps(DOC, indent=4)])
+    stream = stream_json_docs(spark, folder, max_files=1).select("location.country", "current.temperature")
+    q = stream.writeStream.format("parquet").option("path", out) \
+        .option("checkpointLocation", str(tmp_path / "ckpt")).trigger(availableNow=True).start()
+    q.awaitTermination()
+    assert sorted(tuple(r) for r in spark.read.parquet(out).collect()) == [("Peru", 19), ("Peru", 19)]
