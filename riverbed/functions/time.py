@@ -18,10 +18,20 @@ DATE_TEXT_PATTERN = "yyyy-MM-dd"
 
 
 def date_plus_clock(local_time: Column, clock: Column) -> Column:
-    """First ten characters of a local date-time joined to a 12-hour clock, as a wall-clock
-    ``timestamp_ntz``; null when either part is null or the text does not read."""
-    text = F.concat(F.substring(local_time, 1, 10), clock)
-    return F.try_to_timestamp(text, F.lit(DATE_CLOCK_PATTERN)).cast("timestamp_ntz")
+    """First ten characters of a local date-time joined to a 12-hour clock
+    (``DATE_CLOCK_PATTERN``), as a wall-clock ``timestamp_ntz``; null when either part is
+    null or the text does not read.
+
+    The date and the clock are read apart (the pattern is their plain concatenation) and
+    the clock against an explicit UTC offset, so no session time zone, and none of its
+    daylight-saving gaps, touches the result.
+    """
+    day = F.try_to_date(F.substring(local_time, 1, 10), "yyyy-MM-dd")
+    at = F.try_to_timestamp(F.concat(F.lit("1970-01-01 "), clock, F.lit(" +0000")),
+                            F.lit("yyyy-MM-dd hh:mm a Z"))
+    seconds = F.unix_seconds(at)
+    return F.when(day.isNotNull() & seconds.isNotNull(),
+                  day.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds))
 
 
 def prefix_date(c: Column, length: int = 11, pattern: str = PROCEDURE_DATE_PATTERN) -> Column:

@@ -7,6 +7,8 @@ import datetime as dt
 import json
 
 
+from pyspark.sql import functions as F
+
 from riverbed.operators import clinical as C
 from riverbed.operators import weather as W
 from riverbed.operators.measures import recent_counts
@@ -121,3 +123,19 @@ def test_recent_counts_exclude_the_day_three_months_before(spark):
                                   "pid bigint, hospital string")
     out = {r.hospital: r.procedures for r in recent_counts(procs, addrs, "2025-01-01").collect()}
     assert out == {"A": 1, None: 1, "B": 1}
+
+
+def test_local_clock_ignores_the_session_time_zone(spark):
+    from riverbed.functions.time import date_plus_clock
+
+    df = spark.createDataFrame([("2025-03-09 02:30", "02:30 AM"), ("2025-04-26 13:00", "01:00 PM"),
+                                ("2025-04-26 00:00", "12:00 AM"), ("2025-02-30 10:00", "10:00 AM"),
+                                ("2025-04-26", "1:00 PM"), (None, "01:00 PM")], "l string, c string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = [r[0] for r in df.select(date_plus_clock(F.col("l"), F.col("c"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == [dt.datetime(2025, 3, 9, 2, 30), dt.datetime(2025, 4, 26, 13, 0), dt.datetime(2025, 4, 26, 0, 0),
+                   None, None, None]
