@@ -104,3 +104,57 @@ def test_clinical_jobs_match_a_plain_parse(spark, folder):
 
 def _key(row):
     return tuple((x is None, "" if x is None else x) for x in row)
+
+
+def _first_per_key(items, key_of):
+    out = {}
+    for order, row in sorted(items, key=lambda t: _key(t[0])):
+        out.setdefault(key_of(row), row)
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_clinical_tables_match_plain_rules(spark, folder):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    table = spark.read.parquet(f"{data_dir}/clinical_docs.parquet").collect()
+    times = {r.doc_id: r.modification_time for r in table}
+    parse, rows, addrs = brute_force([(r.doc_id, r.content) for r in table])
+    cutoff = dt.datetime(2025, 4, 1)
+
+    procs = [((times[d], d, s, i), (pid, name, day, status)) for d, s, i, pid, name, day, status in rows]
+    target = _first_per_key([p for p in procs if p[0][0] < cutoff], lambda r: r[:3])
+    for k, v in _first_per_key([p for p in procs if p[0][0] >= cutoff], lambda r: r[:3]).items():
+        target.setdefault(k, v)
+    got = [tuple(r) for r in clinical.procedure_insert_only(spark, data_dir).collect()]
+    assert sorted(got, key=_key) == sorted(target.values(), key=_key)
+
+    places = [((times[a[0]], a[0], a[1], a[2]), a[3:]) for a in addrs if a[3] is not None]
+    target = _first_per_key([p for p in places if p[0][0] < cutoff], lambda r: r[:2])
+    for k, v in _first_per_key([p for p in places if p[0][0] >= cutoff], lambda r: r[:2]).items():
+        target.setdefault(k, v)
+    got = [tuple(r) for r in clinical.address_insert_only(spark, data_dir).collect()]
+    assert sorted(got, key=_key) == sorted(target.values(), key=_key)
+
+    # Listing order: pid, name, proc_date, each with nulls first.
+    loaded = sorted(_first_per_key(procs, lambda r: r[:3]).values(),
+                    key=lambda r: tuple((x is not None, "" if x is None else x) for x in r[:3]))
+    listing = [tuple(r) for r in clinical.procedure_listing(spark, data_dir).collect()]
+    assert listing == [(i + 1, *r) for i, r in enumerate(loaded)]
+    counts = {}
+    for pid, name, day, status in loaded:
+        if name is not None:
+            counts[name] = counts.get(name, 0) + 1
+    top = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:5]
+    assert [tuple(r) for r in clinical.top_procedures(spark, data_dir).collect()] == \
+        [(i + 1, n, c) for i, (n, c) in enumerate(top)]
+
+    per_doc = {}
+    for d, *_ in rows:
+        per_doc[d] = per_doc.get(d, 0) + 1
+    outcomes = {}
+    for d, sections in parse.items():
+        o = "malformed" if sections is None else ("loaded" if per_doc.get(d) else "no_procedures")
+        docs_n, rows_n = outcomes.get(o, (0, 0))
+        outcomes[o] = (docs_n + 1, rows_n + per_doc.get(d, 0))
+    got = {r.outcome: (r.documents, r.procedure_rows) for r in clinical.clinical_load_outcomes(spark, data_dir).collect()}
+    assert got == outcomes
