@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _ROW = "_row"
-_ORD = "_ord"
 
 
 def _order_struct(df: DataFrame, order_by: Sequence[str], keys: Sequence[str]) -> Column:
