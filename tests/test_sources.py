@@ -108,3 +108,20 @@ def test_multiline_json_file_stream(spark, tmp_path):
         .option("checkpointLocation", str(tmp_path / "ckpt")).trigger(availableNow=True).start()
     q.awaitTermination()
     assert sorted(tuple(r) for r in spark.read.parquet(out).collect()) == [("Peru", 19), ("Peru", 19)]
+
+
+def test_first_arrivals_keep_the_earliest_row_across_batches(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    schema = "key string, ts timestamp_ntz, val int, landed_at timestamp_ntz, doc_id bigint"
+    t = dt.datetime
+    # First file: two copies of key a out of order; second file: a late copy of a and a new key.
+    first = [("a", t(2025, 1, 1), 2, t(2025, 1, 2), 9), ("a", t(2025, 1, 1), 1, t(2025, 1, 1), 3),
+             (None, t(2025, 1, 1), 5, t(2025, 1, 1), 4)]
+    second = [("a", t(2025, 1, 1), 0, t(2024, 12, 31), 1), ("b", None, 7, t(2025, 1, 3), 5)]
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(f"{landing}/1")
+    spark.createDataFrame(second, schema).coalesce(1).write.parquet(f"{landing}/2")
+    rows = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+            .option("recursiveFileLookup", True).parquet(landing))
+    J.run_first_arrivals(rows, ["key", "ts"], ["landed_at", "doc_id"], out, str(tmp_path / "ckpt")).awaitTermination()
+    got = sorted((r.key or "", r.val) for r in spark.read.parquet(out).collect())
+    assert got == [("", 5), ("a", 1), ("b", 7)]
