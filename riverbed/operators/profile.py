@@ -3,7 +3,8 @@
 All statistics of all columns are computed by a single ``agg`` (partial aggregation on
 every executor, one tiny final merge), then transposed to one row per column with
 ``inline``.  Very wide tables are profiled in chunks of columns to stay within code
-generation limits.
+generation limits; each chunk reads only its own columns from a columnar source, so the
+table's bytes are still read once in total.
 """
 
 from __future__ import annotations

@@ -92,3 +92,15 @@ def test_approx_distinct_within_ten_percent(spark, sf001):
     for c in df.columns:
         exact = df.where(F.col(c).isNotNull()).select(c).distinct().count()
         assert abs(approx[c] - exact) <= 0.1 * exact + 1e-9, c
+
+
+def test_wide_tables_are_profiled_in_chunks(spark, tmp_path):
+    from riverbed.operators.profile import CHUNK
+
+    width = CHUNK * 2 + 5
+    path = str(tmp_path / "wide")
+    spark.range(10).select(*[(F.col("id") * i).alias(f"c{i}") for i in range(width)]).write.parquet(path)
+    out = {r.column_name: r for r in profile(spark.read.parquet(path)).collect()}
+    assert len(out) == width
+    assert (out[f"c{width - 1}"]["max"], out[f"c{width - 1}"].column_position) == (str(9 * (width - 1)), width)
+    assert all(r["count"] == "10" and r.null_count == "0" for r in out.values())
