@@ -94,13 +94,13 @@ def test_validation_run_appends_once_per_day(spark, sf001, tmp_path):
     missing = [r for r in first if r.table_name != "readings"]
     assert missing and all((r.prod_count, r.comment, r.status) == (-1, "Table Not Present", "FAILED")
                            for r in missing), [tuple(r) for r in first]
-    audit = spark.read.parquet(f"{out}/runtime_audit").collect()
+    audit = validation.read_log(spark, f"{out}/runtime_audit", validation.AUDIT_SCHEMA).collect()
     assert len(audit) == len(first)
     assert all(r.ended >= r.started and r.elapsed_ms == int((r.ended - r.started).total_seconds() * 1000)
                for r in audit)
     again = validation.cross_env_validation_run(spark, sf001, out_dir=out).collect()
     assert again == []
-    assert spark.read.parquet(f"{out}/runtime_audit").count() == len(first)
+    assert validation.read_log(spark, f"{out}/runtime_audit", validation.AUDIT_SCHEMA).count() == len(first)
 
 
 def test_manifest_keeps_repeats_and_drops_blank_targets(spark, sf001, tmp_path):
@@ -119,3 +119,28 @@ def test_per_hospital_counts_equal_the_pairwise_join(spark, sf001):
     naive = {r.hospital: r["count"] for r in pairs.groupBy("hospital").count().collect()}
     got = {r.hospital: r.procedures for r in clinical.procedures_per_hospital(spark, sf001).collect()}
     assert got == naive and got
+
+
+def test_interrupted_validation_resumes_with_pending_tables(spark, sf001, tmp_path):
+    import pytest
+
+    control = spark.createDataFrame(
+        [("a", "readings", "PROD", "DEV", None, None, "Y", 1), ("b", "readings", "PROD", "DEV", None, None, "Y", 1)],
+        "schema_name string, table_name string, source_system string, target_system string, "
+        "column_name_list string, where_condition string, in_scope string, batch_id int")
+    good = validation.copy_resolver(spark, sf001)
+    calls = []
+
+    def flaky(table, side):
+        calls.append(table)
+        if len(calls) == 1:
+            raise RuntimeError("connection reset")  # made-up failure for the test
+        return good(table, side)
+
+    results, audit = str(tmp_path / "results"), str(tmp_path / "audit")
+    with pytest.raises(RuntimeError):
+        validation.validate_all(spark, control, flaky, results, audit, parallelism=1)
+    assert validation.read_log(spark, results, validation.RESULT_SCHEMA).count() == 1
+    again = validation.validate_all(spark, control, good, results, audit, parallelism=1).collect()
+    assert len(again) == 1
+    assert validation.read_log(spark, results, validation.RESULT_SCHEMA).count() == 2
