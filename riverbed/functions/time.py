@@ -17,21 +17,29 @@ TIMESTAMP_TEXT_PATTERN = "yyyy-MM-dd HH:mm:ss"
 DATE_TEXT_PATTERN = "yyyy-MM-dd"
 
 
+# A 12-hour clock as the pattern "hh:mm a" reads it: hour 01-12, minute 00-59, AM or PM
+# in any case.
+CLOCK_TEXT = r"^(0[1-9]|1[0-2]):([0-5][0-9]) ([AaPp][Mm])$"
+
+
 def date_plus_clock(local_time: Column, clock: Column) -> Column:
     """First ten characters of a local date-time joined to a 12-hour clock
     (``DATE_CLOCK_PATTERN``), as a wall-clock ``timestamp_ntz``; null when either part is
     null or the text does not read.
 
-    The date and the clock are read apart (the pattern is their plain concatenation) and
-    the clock against an explicit UTC offset, so no session time zone, and none of its
-    daylight-saving gaps, touches the result.
+    The date is read on its own and the clock by its fixed layout, then the time of day
+    is added to the date: no session time zone, and none of its daylight-saving gaps,
+    touches the result, and each value is parsed once.
     """
     day = F.try_to_date(F.substring(local_time, 1, 10), "yyyy-MM-dd")
-    at = F.try_to_timestamp(F.concat(F.lit("1970-01-01 "), clock, F.lit(" +0000")),
-                            F.lit("yyyy-MM-dd hh:mm a Z"))
-    seconds = F.unix_seconds(at)
-    return F.when(day.isNotNull() & seconds.isNotNull(),
-                  day.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds))
+    readable = F.regexp_like(clock, F.lit(CLOCK_TEXT))
+    # Fixed layout once the pattern matched: "hh" at 1, "mm" at 4, the marker at 7.
+    hour = F.substring(clock, 1, 2).try_cast("int") % 12
+    minute = F.substring(clock, 4, 2).try_cast("int")
+    pm = F.upper(F.substring(clock, 7, 2)) == "PM"
+    hours = hour + F.when(pm, F.lit(12)).otherwise(F.lit(0))
+    return F.when(day.isNotNull() & readable,
+                  day.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), hours, minute, F.lit(0)))
 
 
 def prefix_date(c: Column, length: int = 11, pattern: str = PROCEDURE_DATE_PATTERN) -> Column:
