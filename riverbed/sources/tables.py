@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riverbed.session import work_dir
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -42,6 +44,17 @@ def stage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write a frame as Parquet under the shared work folder and read it back.
+
+    Later steps read only the columns they need, and a lost executor costs no earlier
+    work.  Values that depend on how tasks ran, such as row ids, are fixed from here on.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def scan(df: DataFrame, where: str | None = None, columns: list[str] | None = None) -> DataFrame:
     """Apply an optional SQL predicate taken from configuration, then an optional column list.
 
