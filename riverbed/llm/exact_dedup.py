@@ -49,8 +49,8 @@ def equal_groups(rows: DataFrame, carry: Column, content: Column, prefer: Column
     done = finished[0]
     for part in finished[1:]:
         done = done.unionByName(part)
-    best = (done.where("size > 1").groupBy("turn", "group")
-            .agg(F.min(F.struct("prefer", "id")).alias("best")))
+    best = staged(done.where("size > 1").groupBy("turn", "group")
+                  .agg(F.min(F.struct("prefer", "id")).alias("best")), "keepers")
     copies = (done.where("size > 1").join(best, ["turn", "group"])
               .select("row", F.col("size").alias("group_size"), F.col("best.prefer").alias("keeper"),
                       (F.col("id") == F.col("best.id")).alias("kept")))

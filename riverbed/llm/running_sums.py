@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riverbed.sources.tables import staged
+
 ROWS_PER_SLICE = 20_000
 
 
@@ -17,7 +19,8 @@ def sum_before(rows: DataFrame, group: str, key: Column, value: Column, name: st
     itself and starts at the total of the ranges before it, so no task holds a whole
     group.  ``group`` must not be null.  Rows with equal keys follow each other in any order.
     """
-    slices = rows.groupBy(group).agg(F.ceil(F.count("*") / ROWS_PER_SLICE).alias("_slices"))
+    # Staged, so that Spark knows its size and needn't shuffle the rows by group to join it.
+    slices = staged(rows.groupBy(group).agg(F.ceil(F.count("*") / ROWS_PER_SLICE).alias("_slices")), "slices")
     keyed = (rows.withColumn("_key", key).withColumn("_value", value).join(slices, group)
              .withColumn("_slice", F.floor(F.shiftrightunsigned("_key", 1) / F.lit(2.0 ** 63)
                                            * F.col("_slices"))))
