@@ -44,15 +44,37 @@ def stage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+#: Settings while a frame is staged: shuffle files go as soon as the table is written.
+_WHILE_STAGING = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+#: Folders that this process has staged tables in, by their unique names.
+_STAGED: dict[str, str] = {}
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write a frame as Parquet under the shared work folder and read it back.
 
     Later steps read only the columns they need, and a lost executor costs no earlier
     work.  Values that depend on how tasks ran, such as row ids, are fixed from here on.
     """
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, work_dir(df.sparkSession, name)
+    before = {key: spark.conf.get(key, None) for key in _WHILE_STAGING}
+    try:
+        for key, value in _WHILE_STAGING.items():
+            spark.conf.set(key, value)
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    _STAGED[path.rpartition("/")[2]] = path
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def discard(table: DataFrame) -> None:
+    """Delete the folder of a table that ``staged`` made in this process; nothing reads it any more."""
+    spark = table.sparkSession
+    for name in {file.split("/")[-2] for file in table.inputFiles()} & _STAGED.keys():
+        path = spark._jvm.org.apache.hadoop.fs.Path(_STAGED.pop(name))
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def scan(df: DataFrame, where: str | None = None, columns: list[str] | None = None) -> DataFrame:
