@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riverbed.llm.texts import whole
-from riverbed.sources.tables import read_table, staged
+from riverbed.sources.tables import discard, read_table, staged
 
 PASSAGE = 50
 ANCHOR = 16
@@ -154,8 +154,14 @@ def _with_first_owners(strings: DataFrame) -> DataFrame:
     ``strings(anchor, string, first_id)``, which holds each string once per anchor."""
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def solved(part: pd.DataFrame) -> pd.DataFrame:
-            return part[["anchor", "string"]].assign(
-                firsts=first_owners(list(part["string"]), part["first_id"].to_numpy()))
+            """A string that has its anchor to itself keeps its own smallest document throughout."""
+            met = part["anchor"].duplicated(keep=False).to_numpy()
+            firsts = pd.Series([[owner] * (len(s) - PASSAGE + 1) for s, owner in
+                                zip(part["string"], part["first_id"].where(~met, 0))], part.index)
+            if met.any():
+                some = part[met]
+                firsts[met] = pd.Series(first_owners(list(some["string"]), some["first_id"].to_numpy()), some.index)
+            return part[["anchor", "string"]].assign(firsts=firsts)
 
         kept, size = [], 0
         for batch in batches:
@@ -181,17 +187,22 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     on, whether each is repeated.
     """
     group = Window.partitionBy("anchor", "spread")
-    shared = (_runs(docs).withColumns({"low": F.min("doc_id").over(group), "high": F.max("doc_id").over(group)})
-              .where("known or low < high").select("doc_id", "mark", "start", "size", "anchor"))
+    shared = staged(_runs(docs).withColumns({"low": F.min("doc_id").over(group), "high": F.max("doc_id").over(group)})
+                    .where("known or low < high").select("doc_id", "mark", "start", "size", "anchor"), "shared-anchors")
     strings = staged(shared.join(docs, ["doc_id", "mark"]).select(
         "doc_id", "mark", "start", "anchor",
-        F.expr(f"substring(text, start + 1, size + {PASSAGE - 1})").alias("string")), "passages")
+        F.expr(f"substring(text, start + 1, size + {PASSAGE - 1})").alias("string"))
+        .sortWithinPartitions("doc_id", "start"), "passages")
+    discard(shared)
     owners = strings.groupBy("anchor", "string").agg(F.min("doc_id").alias("first_id"))
     name = F.xxhash64("string").alias("name")
     firsts = staged(_with_first_owners(owners).select("anchor", name, "firsts"), "first-owners")
-    return (strings.select("doc_id", "mark", "start", "anchor", name).join(firsts, ["anchor", "name"])
-            .select("doc_id", "mark", "start", F.transform("firsts", lambda f: f < F.col("doc_id")).alias("repeats"))
-            .where(F.exists("repeats", lambda r: r)))
+    found = staged(strings.select("doc_id", "mark", "start", "anchor", name).join(firsts, ["anchor", "name"])
+                   .select("doc_id", "mark", "start", F.transform("firsts", lambda f: f < F.col("doc_id")).alias("repeats"))
+                   .where(F.exists("repeats", lambda r: r)), "repeats")
+    discard(strings)
+    discard(firsts)
+    return found
 
 
 def cut(text: bytes, starts: list[int], repeats: list[list[bool]]) -> tuple[bytes, int]:
