@@ -33,15 +33,20 @@ BLOCK = 1 << 18
 COLLECTION = 4_000_000
 
 
+def _hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each position, the next eight bytes as a number and the hash of the next 16."""
+    eight = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, 8)).view("<u8").ravel()
+    low = (eight[:-8] * np.uint64(0x9E3779B97F4A7C15)) ^ (eight[8:] * np.uint64(0xC2B2AE3D27D4EB4F))
+    low = (low ^ low >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return eight, low ^ low >> np.uint64(32)
+
+
 def anchor_runs(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, number of passages and anchor of each run of passages that share an anchor."""
     parts = []
     for at in range(0, len(text) - PASSAGE + 1, BLOCK):
         data = np.frombuffer(text[at:at + BLOCK + PASSAGE - 1], np.uint8)
-        eight = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, 8)).view("<u8").ravel()
-        low = (eight[:-8] * np.uint64(0x9E3779B97F4A7C15)) ^ (eight[8:] * np.uint64(0xC2B2AE3D27D4EB4F))
-        low = (low ^ low >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-        low ^= low >> np.uint64(32)
+        low = _hashes(data)[1]
         reach = 1
         while reach < CHOICES:
             step = min(reach, CHOICES - reach)
@@ -122,6 +127,31 @@ def first_owners(strings: list[bytes], owners: np.ndarray) -> list[np.ndarray]:
     return [by_place[s:s + len(x) - PASSAGE + 1] for s, x in zip(starts, strings)]
 
 
+def may_share(strings: list[bytes], anchors: np.ndarray) -> np.ndarray:
+    """Which strings could have a passage in common with another one, judged by the bytes
+    around their anchors.
+
+    A passage reaches at least 16 bytes beyond its anchor on one side, so strings that share
+    it agree there as well.
+    """
+    lengths = np.array([len(x) for x in strings])
+    starts = np.cumsum(lengths) - lengths
+    eight, low = _hashes(np.frombuffer(b"".join(strings) + bytes(16), np.uint8))
+    of = np.repeat(np.arange(len(strings)), lengths)
+    at = np.flatnonzero(low[:len(of)] == anchors.view(np.uint64)[of])
+    sides = []
+    for near, far, inside in ((-8, -16, at - 16 >= starts[of[at]]),
+                              (ANCHOR, ANCHOR + 8, at + ANCHOR + 16 <= (starts + lengths)[of[at]])):
+        spot = at[inside]
+        around = (eight[spot + near] ^ low[spot]) * np.uint64(0x9E3779B97F4A7C15) + eight[spot + far]
+        sides.append((of[spot], (around ^ around >> np.uint64(31)) * np.uint64(0xD6E8FEB86659FD93) + np.uint64(ANCHOR + near)))
+    string, around = (np.concatenate(x) for x in zip(*sides))
+    _, group, size = np.unique(around, return_inverse=True, return_counts=True)
+    out = np.zeros(len(strings), bool)
+    out[string[size[group] > 1]] = True
+    return out
+
+
 def _runs(docs: DataFrame) -> DataFrame:
     """The anchor runs of ``docs(doc_id, mark, text)``.
 
@@ -150,18 +180,21 @@ def _runs(docs: DataFrame) -> DataFrame:
 
 
 def _with_first_owners(strings: DataFrame) -> DataFrame:
-    """``anchor``, ``string`` and ``firsts`` (smallest document per passage) of
-    ``strings(anchor, string, first_id)``, which holds each string once per anchor."""
+    """``anchor``, ``string`` and ``firsts`` of ``strings(anchor, string, first_id, last_id)``, which
+    holds each string once per anchor with the smallest and largest document that has it.
+
+    ``firsts`` is the smallest document for each passage, or one value when that is
+    ``first_id`` throughout.  Strings of which no passage is repeated are left out.
+    """
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def solved(part: pd.DataFrame) -> pd.DataFrame:
-            """A string that has its anchor to itself keeps its own smallest document throughout."""
-            met = part["anchor"].duplicated(keep=False).to_numpy()
-            firsts = pd.Series([[owner] * (len(s) - PASSAGE + 1) for s, owner in
-                                zip(part["string"], part["first_id"].where(~met, 0))], part.index)
+            met = may_share(list(part["string"]), part["anchor"].to_numpy())
+            firsts = pd.Series([[i] for i in part["first_id"]], part.index)
             if met.any():
                 some = part[met]
                 firsts[met] = pd.Series(first_owners(list(some["string"]), some["first_id"].to_numpy()), some.index)
-            return part[["anchor", "string"]].assign(firsts=firsts)
+            repeated = np.array([min(f) for f in firsts]) < part["last_id"].to_numpy()
+            return part[["anchor", "string"]].assign(firsts=firsts)[repeated]
 
         kept, size = [], 0
         for batch in batches:
@@ -183,36 +216,38 @@ def _with_first_owners(strings: DataFrame) -> DataFrame:
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Where passages of ``docs(doc_id, mark, text)`` repeat those of documents with smaller ids.
 
-    Returns ``doc_id``, ``mark``, ``start`` and ``repeats``: for the passages from ``start``
-    on, whether each is repeated.
+    Returns ``doc_id``, ``mark``, ``begins`` and ``ends``: matching lists of byte ranges, which
+    may overlap.
     """
     group = Window.partitionBy("anchor", "spread")
     shared = staged(_runs(docs).withColumns({"low": F.min("doc_id").over(group), "high": F.max("doc_id").over(group)})
                     .where("known or low < high").select("doc_id", "mark", "start", "size", "anchor"), "shared-anchors")
     strings = staged(shared.join(docs, ["doc_id", "mark"]).select(
-        "doc_id", "mark", "start", "anchor",
-        F.expr(f"substring(text, start + 1, size + {PASSAGE - 1})").alias("string"))
-        .sortWithinPartitions("doc_id", "start"), "passages")
+        "doc_id", "mark", "start", "size", "anchor",
+        F.expr(f"substring(text, start + 1, size + {PASSAGE - 1})").alias("string")), "strings")
     discard(shared)
-    owners = strings.groupBy("anchor", "string").agg(F.min("doc_id").alias("first_id"))
+    owners = staged(strings.groupBy("anchor", "string").agg(
+        F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")), "owners")
     name = F.xxhash64("string").alias("name")
     firsts = staged(_with_first_owners(owners).select("anchor", name, "firsts"), "first-owners")
-    found = staged(strings.select("doc_id", "mark", "start", "anchor", name).join(firsts, ["anchor", "name"])
-                   .select("doc_id", "mark", "start", F.transform("firsts", lambda f: f < F.col("doc_id")).alias("repeats"))
-                   .where(F.exists("repeats", lambda r: r)), "repeats")
+    discard(owners)
+    passages = F.filter(F.transform("firsts", lambda f, i: F.when(f < F.col("doc_id"), F.col("start") + i)),
+                        lambda at: at.isNotNull())
+    # One value for the whole string makes one range of it.
+    length = F.when(F.size("firsts") == 1, F.col("size") + PASSAGE - 1).otherwise(PASSAGE)
+    found = staged(strings.select("doc_id", "mark", "start", "size", "anchor", name).join(firsts, ["anchor", "name"])
+                   .select("doc_id", "mark", length.alias("length"), passages.alias("begins")).where("size(begins) > 0")
+                   .select("doc_id", "mark", "begins", F.transform("begins", lambda at: at + F.col("length")).alias("ends")),
+                   "repeats")
     discard(strings)
     discard(firsts)
     return found
 
 
-def cut(text: bytes, starts: list[int], repeats: list[list[bool]]) -> tuple[bytes, int]:
-    """The text without the bytes of repeated passages, and the number of gaps."""
-    edge = np.zeros(len(text) + 1, np.int32)
-    for start, flags in zip(starts, repeats):
-        at = start + np.flatnonzero(flags)
-        edge[at] += 1
-        edge[at + PASSAGE] -= 1
-    gone = np.cumsum(edge)[:-1] > 0
+def cut(text: bytes, begins: np.ndarray, ends: np.ndarray) -> tuple[bytes, int]:
+    """The text without the given ranges of bytes, and the number of gaps."""
+    size = len(text) + 1
+    gone = np.cumsum(np.bincount(begins, minlength=size) - np.bincount(ends, minlength=size))[:-1] > 0
     spans = int(gone[:1].sum() + np.count_nonzero(gone[1:] & ~gone[:-1]))
     return np.frombuffer(text, np.uint8)[~gone].tobytes(), spans
 
@@ -226,17 +261,16 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     comes after all others.
     """
     @F.pandas_udf("kept binary, n_spans long")
-    def without(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
-        rows = [(t, 0) if f is None else cut(t, [x["start"] for x in f], [x["repeats"] for x in f])
-                for t, f in zip(texts, found)]
+    def without(texts: pd.Series, begins: pd.Series, ends: pd.Series) -> pd.DataFrame:
+        rows = [(t, 0) if b is None else cut(t, b, e) for t, b, e in zip(texts, begins, ends)]
         return pd.DataFrame(rows, columns=["kept", "n_spans"])
 
     last = F.lit((1 << 63) - 1)
     keyed = docs.select(F.coalesce("doc_id", last).alias("doc_id"), F.hash(whole("text")).alias("mark"),
                         whole("text").cast("binary").alias("text"))
     found = (repeated_passages(keyed).groupBy("doc_id", "mark")
-             .agg(F.collect_list(F.struct("start", "repeats")).alias("found")))
-    done = keyed.join(found, ["doc_id", "mark"], "left").withColumn("cut", without("text", "found"))
+             .agg(F.flatten(F.collect_list("begins")).alias("begins"), F.flatten(F.collect_list("ends")).alias("ends")))
+    done = keyed.join(found, ["doc_id", "mark"], "left").withColumn("cut", without("text", "begins", "ends"))
     return done.select(F.nullif("doc_id", last).alias("doc_id"), F.length("text").cast("long").alias("n_bytes"),
                        "cut.kept", "cut.n_spans")
 
