@@ -26,7 +26,9 @@ from riverbed.sources.tables import read_table, staged
 CAPACITY = 2048
 END_OF_TEXT = 0
 #: Words whose ids a process remembers; beyond that it starts afresh.
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_WORDS = 900_000
+#: Texts split into words at once.
+TEXTS_AT_ONCE = 200
 
 
 def default_tokenizer() -> str:
@@ -57,13 +59,14 @@ class WordEncoder:
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """Texts with marks such as ``<|endoftext|>`` keep their case: only the exact mark is special."""
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        split = [(t if b"<|" in t else t.lower()).split() for t in texts]
-        new = {w for words in split for w in words if w not in self.known}
-        if new:
-            self.learn(new)
-        return (b"".join(map(self.known.__getitem__, words)) for words in split)
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            if len(self.known) > REMEMBERED_WORDS:
+                self.known.clear()
+            split = [(t if b"<|" in t else t.lower()).split() for t in texts[at:at + TEXTS_AT_ONCE]]
+            new = {w for words in split for w in words if w not in self.known}
+            if new:
+                self.learn(new)
+            yield from (b"".join(map(self.known.__getitem__, words)) for words in split)
 
 
 @lru_cache(maxsize=1)
@@ -84,7 +87,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> D
         end = np.array([END_OF_TEXT], "<u4").tobytes()
         for batch in batches:
             rows = []
-            for place, ids in enumerate(encoder.encode(list(batch["text"]))):
+            for place, ids in enumerate(encoder.encode(batch["text"].tolist())):
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
