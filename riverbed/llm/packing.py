@@ -26,7 +26,7 @@ from riverbed.sources.tables import read_table, staged
 CAPACITY = 2048
 END_OF_TEXT = 0
 #: Words whose ids a process remembers; beyond that it starts afresh.
-REMEMBERED_WORDS = 900_000
+REMEMBERED_WORDS = 1_400_000
 #: Texts split into words at once.
 TEXTS_AT_ONCE = 200
 
@@ -63,7 +63,7 @@ class WordEncoder:
             if len(self.known) > REMEMBERED_WORDS:
                 self.known.clear()
             split = [(t if b"<|" in t else t.lower()).split() for t in texts[at:at + TEXTS_AT_ONCE]]
-            new = {w for words in split for w in words if w not in self.known}
+            new = set().union(*split).difference(self.known)
             if new:
                 self.learn(new)
             yield from (b"".join(map(self.known.__getitem__, words)) for words in split)
