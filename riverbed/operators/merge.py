@@ -60,24 +60,12 @@ def insert_missing(target: DataFrame, source: DataFrame, keys: Sequence[str],
 
 
 def new_rows(target: DataFrame, source: DataFrame, keys: Sequence[str],
-             order_by: Sequence[str], bounded_source: bool = False) -> DataFrame:
-    """Only the rows ``insert_missing`` would append (for append-only storage).
-
-    ``bounded_source`` declares that the source has a known small size (a micro-batch
-    under admission control).  It is then reduced in one partition and broadcast: the
-    target is scanned once against the batch keys and never shuffled, however large it
-    grows.
-    """
-    source = pick_per_key(source.coalesce(1) if bounded_source else source, keys, order_by)
-    source = source.select(*target.columns)
-    if not bounded_source:
-        target_keys, cond = _null_safe(source, target, keys, "_t_")
-        return source.join(target_keys, cond, "left_anti")
-    batch_keys = F.broadcast(source.select(*[F.col(k).alias("_b_" + k) for k in keys]))
-    existing = target.select(*keys).join(
-        batch_keys, [target[k].eqNullSafe(batch_keys["_b_" + k]) for k in keys], "left_semi")
-    existing_keys, cond = _null_safe(source, existing, keys, "_t_")
-    return source.join(F.broadcast(existing_keys), cond, "left_anti")
+             order_by: Sequence[str]) -> DataFrame:
+    """Only the rows ``insert_missing`` would append (for append-only storage).  The planner
+    picks the join from the sizes of both sides."""
+    source = pick_per_key(source, keys, order_by).select(*target.columns)
+    target_keys, cond = _null_safe(source, target, keys, "_t_")
+    return source.join(target_keys, cond, "left_anti")
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], order_by: Sequence[str],

@@ -85,6 +85,12 @@ def key_ordered_sample(spark: SparkSession, data_dir: str, key: str = KEY, n: in
                        columns=list(SAMPLE_COLUMNS))
 
 
+def write_part(df: DataFrame, folder: str, column: str, value: str, *within: str) -> None:
+    """Replace the part of a table partitioned by ``column`` that holds ``value``; what other
+    runs wrote for other values stays."""
+    df.drop(column).write.mode("overwrite").partitionBy(*within).parquet(f"{folder}/{column}={value}")
+
+
 def run_archive_validation(spark: SparkSession, source: DataFrame, archive: DataFrame, out_dir: str,
                            source_name: str, archive_name: str, key: str, offset: str = OFFSET,
                            audit_column: str = AUDIT_COLUMN) -> DataFrame:
@@ -96,15 +102,15 @@ def run_archive_validation(spark: SparkSession, source: DataFrame, archive: Data
     profiles = (src_prof.withColumn("side", F.lit("source"))
                 .unionByName(arc_prof.withColumn("side", F.lit("archive")))
                 .withColumn("table", F.lit(source_name)))
-    profiles.write.mode("overwrite").partitionBy("table", "side").parquet(f"{out_dir}/profiles")
+    write_part(profiles, f"{out_dir}/profiles", "table", source_name, "side")
     stored = spark.read.parquet(f"{out_dir}/profiles").where(F.col("table") == source_name)
     src_prof = stored.where(F.col("side") == "source").drop("table", "side")
     arc_prof = stored.where(F.col("side") == "archive").drop("table", "side")
     comparison = compare_profiles(src_prof, arc_prof).withColumn("table", F.lit(source_name))
-    comparison.write.mode("overwrite").partitionBy("table").parquet(f"{out_dir}/comparison")
-    mismatches(comparison).write.mode("overwrite").partitionBy("table").parquet(f"{out_dir}/mismatches")
+    write_part(comparison, f"{out_dir}/comparison", "table", source_name)
+    write_part(mismatches(comparison), f"{out_dir}/mismatches", "table", source_name)
     samples = sample_pair(source, arc, [key], 5).withColumn("table", F.lit(source_name))
-    samples.write.mode("overwrite").partitionBy("table").parquet(f"{out_dir}/samples")
+    write_part(samples, f"{out_dir}/samples", "table", source_name)
     entry = spark.range(1).select(F.lit(source_name).alias("source_table"),
                                   F.lit(archive_name).alias("target_table"))
     append_manifest(entry, f"{out_dir}/manifest")
@@ -141,13 +147,13 @@ def validation_report(spark: SparkSession, data_dir: str, offset: str = OFFSET,
     src, arc = _profiles(spark, data_dir, offset)
     profiles = (src.withColumn("side", F.lit("source")).unionByName(arc.withColumn("side", F.lit("archive")))
                 .withColumn("source_table", F.lit(SOURCE)))
-    profiles.write.mode("overwrite").partitionBy("source_table", "side").parquet(f"{out_dir}/profiles")
+    write_part(profiles, f"{out_dir}/profiles", "source_table", SOURCE, "side")
     stored = spark.read.parquet(f"{out_dir}/profiles").where(F.col("source_table") == SOURCE)
     src = stored.where(F.col("side") == "source").drop("source_table", "side")
     arc = stored.where(F.col("side") == "archive").drop("source_table", "side")
     comparison = compare_profiles(src, arc).select(
         F.lit(SOURCE).alias("source_table"), F.lit(ARCHIVE).alias("target_table"), "*")
-    comparison.write.mode("overwrite").partitionBy("source_table").parquet(f"{out_dir}/comparison")
+    write_part(comparison, f"{out_dir}/comparison", "source_table", SOURCE)
     entry = spark.range(1).select(F.lit(SOURCE).alias("source_table"), F.lit(ARCHIVE).alias("target_table"))
     append_manifest(entry, f"{out_dir}/manifest")
     return report(spark.read.parquet(f"{out_dir}/comparison"), read_manifest(spark, f"{out_dir}/manifest"))

@@ -13,7 +13,7 @@ from riverbed.operators.merge import insert_missing, pick_per_key
 from riverbed.operators.ordering import listing, top_k
 from riverbed.session import work_dir
 from riverbed.sources.files import append_typed, csv_lines_to_rows
-from riverbed.sources.tables import read_table, spread, stage
+from riverbed.sources.tables import read_table, stage
 
 DEFAULT_CUTOFF = "2025-04-01 00:00:00"
 DEFAULT_AS_OF = "2025-01-01"
@@ -30,7 +30,7 @@ PROCEDURE_COLUMNS = tuple(f.name for f in PROCEDURE_TABLE.fields)
 
 
 def _parsed(spark, data_dir) -> DataFrame:
-    return C.parse_clinical(spread(read_table(spark, data_dir, "clinical_docs")))
+    return C.parse_clinical(read_table(spark, data_dir, "clinical_docs"))
 
 
 def _procedure_rows(spark, data_dir) -> DataFrame:

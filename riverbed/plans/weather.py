@@ -14,13 +14,13 @@ from riverbed.operators.merge import dedupe, history_by_arrival, pick_per_key, u
 from riverbed.operators.star import (build_star, load_star, read_star,
                                      star_store)
 from riverbed.session import work_dir
-from riverbed.sources.tables import read_table, spread, stage
+from riverbed.sources.tables import read_table, stage
 
 DEFAULT_CUTOFF = "2025-04-01 00:00:00"
 
 
 def _docs(spark, data_dir):
-    return spread(read_table(spark, data_dir, "weather_docs"))
+    return read_table(spark, data_dir, "weather_docs")
 
 
 def _lookup(spark, data_dir):
@@ -200,16 +200,19 @@ def star_sizes_by_day(docs: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def weather_batch_star_load(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                            load_ts: _dt.datetime | None = None, version: int = 0) -> DataFrame:
+                            load_ts: _dt.datetime | None = None, version: int | None = None) -> DataFrame:
     """The whole batch job: parse every landed payload with the declared schema, skip
     malformed and error responses, enrich, then merge into the four star tables stored
-    under ``out_dir``.  Returns the fact table.  Running the same version again rewrites
-    the same tables; merging the same input as a new version changes nothing."""
+    under ``out_dir``.  Returns the fact table.  By default the batch becomes the version after
+    the newest committed one, so what earlier runs loaded stays; loading the same input
+    again changes nothing.  Naming a ``version`` rewrites that one."""
     root = out_dir or work_dir(spark, "weather_star")
-    rows = _rows(spark, data_dir)
-    stage = f"{root}/_stage/v={version}"
-    rows.write.mode("overwrite").parquet(stage)
     store = star_store(spark, root)
+    if version is None:
+        newest = store.latest()
+        version = 0 if newest is None else newest + 1
+    stage = f"{root}/_stage/v={version}"
+    _rows(spark, data_dir).write.mode("overwrite").parquet(stage)
     load_star(store, version, spark.read.parquet(stage), load_ts or _now())
     return read_star(store)["fact"].select(*W.FACT_COLUMNS)
 

@@ -17,19 +17,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    Documents are parsed row by row, so the work follows row count rather than bytes: a
-    few small files would otherwise be parsed by one or two tasks.  Large scans already
-    have enough partitions and are returned unchanged (no shuffle).
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def stage(df: DataFrame) -> DataFrame:
     """Materialise a frame that several branches of one plan read, so the work behind it
     (document parsing) runs once.

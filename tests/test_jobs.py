@@ -7,8 +7,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from riverbed.operators.star import load_star, read_star, star_store
-from riverbed.plans import clinical, validation, weather
+from riverbed.operators.star import build_star, load_star, read_star, star_store
+from riverbed.plans import archive, clinical, validation, weather
 from riverbed.session import work_dir
 
 
@@ -96,7 +96,7 @@ def test_validation_run_appends_once_per_day(spark, sf001, tmp_path):
                            for r in missing), [tuple(r) for r in first]
     audit = validation.read_log(spark, f"{out}/runtime_audit", validation.AUDIT_SCHEMA).collect()
     assert len(audit) == len(first)
-    assert all(r.ended >= r.started and r.elapsed_ms == int((r.ended - r.started).total_seconds() * 1000)
+    assert all(r.ended >= r.started and r.elapsed_ms == (r.ended - r.started) // dt.timedelta(milliseconds=1)
                for r in audit)
     again = validation.cross_env_validation_run(spark, sf001, out_dir=out).collect()
     assert again == []
@@ -144,3 +144,31 @@ def test_interrupted_validation_resumes_with_pending_tables(spark, sf001, tmp_pa
     again = validation.validate_all(spark, control, good, results, audit, parallelism=1).collect()
     assert len(again) == 1
     assert validation.read_log(spark, results, validation.RESULT_SCHEMA).count() == 2
+
+
+def test_later_landings_and_reruns_keep_what_was_loaded(spark, sf001, tmp_path):
+    docs = spark.read.parquet(f"{sf001}/weather_docs.parquet")
+    for part in (0, 1):
+        docs.where(F.pmod("doc_id", F.lit(2)) == part).write.parquet(f"{tmp_path}/in{part}/weather_docs.parquet")
+        spark.read.parquet(f"{sf001}/country_lookup.parquet").write.parquet(f"{tmp_path}/in{part}/country_lookup.parquet")
+    out = f"{tmp_path}/star"
+
+    def load(part):
+        weather.weather_batch_star_load(spark, f"{tmp_path}/in{part}", out_dir=out)
+        return {name: sorted(map(tuple, table.collect()), key=str)
+                for name, table in read_star(star_store(spark, out)).items()}
+
+    load(0)
+    both = load(1)
+    whole = build_star(spark, weather._rows(spark, sf001), None)
+    assert len(both["history"]) == whole["history"].count()
+    assert load(1) == both
+
+
+def test_archive_outputs_of_several_tables_share_a_folder(spark, sf001, tmp_path):
+    source, kept = archive._source(spark, sf001), archive._archive(spark, sf001)
+    for name in ("one", "two"):
+        archive.run_archive_validation(spark, source, kept, str(tmp_path), name, f"{name}_archive", archive.KEY)
+    for output in ("profiles", "comparison", "samples"):
+        tables = spark.read.parquet(f"{tmp_path}/{output}").select("table").distinct().collect()
+        assert {r["table"] for r in tables} == {"one", "two"}

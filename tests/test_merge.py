@@ -140,15 +140,3 @@ def test_pick_newest_per_key(spark):
     df = spark.createDataFrame([("a", 1, "x"), ("a", 2, "y"), (None, 1, "n1"), (None, 3, "n3")],
                                "k string, o int, v string")
     assert rows(pick_per_key(df, ["k"], ["o"], newest=True), ["k"]) == [(None, 3, "n3"), ("a", 2, "y")]
-
-
-def test_bounded_source_merge_equals_the_shuffle_merge(spark):
-    from riverbed.operators.merge import new_rows
-    target = spark.createDataFrame([(1, "a", "t1"), (None, "b", "t2"), (3, None, "t3")],
-                                   "pid bigint, hospital string, city string")
-    source = spark.createDataFrame([(1, "a", "s1", 1), (None, "b", "s2", 2), (3, None, "s3", 3), (4, "d", "s4", 4),
-                                    (4, "d", "s5", 5), (None, None, "s6", 6)],
-                                   "pid bigint, hospital string, city string, seq int")
-    plain = new_rows(target, source, ["pid", "hospital"], ["seq"])
-    bounded = new_rows(target, source, ["pid", "hospital"], ["seq"], bounded_source=True)
-    assert rows(plain, ["pid", "hospital"]) == rows(bounded, ["pid", "hospital"]) == [(None, None, "s6"), (4, "d", "s4")]
