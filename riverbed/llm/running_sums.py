@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riverbed.sources.tables import staged
 
-ROWS_PER_SLICE = 20_000
+ROWS_PER_SLICE = 5_000
 
 
 def sum_before(rows: DataFrame, group: str, key: Column, value: Column, name: str) -> DataFrame:

@@ -8,6 +8,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riverbed.sources.tables import staged
+
 BUCKETS = 1 << 16
 #: Bytes hashed at once, so that a very long text needs no more memory than a short one.
 BLOCK = 1 << 18
@@ -39,7 +41,7 @@ def even_sample(rows: DataFrame, label: str, per_label: int) -> DataFrame:
 
     The choice depends on ``doc_id`` alone and is the same in every run.
     """
-    sizes = rows.groupBy(label).agg(F.count("*").alias("_size"))
+    sizes = staged(rows.groupBy(label).agg(F.count("*").alias("_size")), "label-sizes")
     draw = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1 << 30)) / float(1 << 30)
     return rows.join(sizes, label).where(draw * F.col("_size") < per_label).drop("_size")
 
