@@ -84,15 +84,18 @@ def train(good: list[Features], bad: list[Features], seed: int = 1) -> QualityMo
     return QualityModel(weights, repeating, float(every[1000] + every[1001]) / 2, float(high.std()) + 1e-9)
 
 
-def fit(docs: DataFrame) -> QualityModel | None:
-    """A model of ``quality`` (1 good, 0 bad); None unless both kinds occur."""
+def fit(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
+    """A model of ``quality`` (1 good, 0 bad) in ``labels(doc_id, quality)``; None unless both occur.
+
+    The sample is drawn from the labels, so it is small enough to broadcast to the texts.
+    """
     @F.pandas_udf("ids binary, again double")
     def features(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([(some_subwords(t, SUBWORDS_PER_DOCUMENT).tobytes(), repetition(t)) for t in texts],
                             columns=["ids", "again"])
 
-    rows = (even_sample(docs.where("quality in (0, 1)").select("doc_id", "text", "quality"), "quality",
-                        DOCUMENTS_PER_LABEL)
+    sample = even_sample(labels.where("quality in (0, 1)"), "quality", DOCUMENTS_PER_LABEL)
+    rows = (docs.join(F.broadcast(sample), "doc_id")
             .select("quality", features(whole("text").cast("binary")).alias("of")).collect())
     rows.sort(key=lambda r: (r["of"]["ids"], r["of"]["again"]))
     bad, good = ([(np.frombuffer(r["of"]["ids"], np.uint16), r["of"]["again"]) for r in rows if r["quality"] == q]
@@ -121,4 +124,4 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text").withColumn(
         "held_out", left_out(3, 1))
     labels = read_table(spark, data_dir, "labels").select("doc_id", "quality")
-    return with_quality(docs, fit(docs.where("not held_out").join(labels, "doc_id"))).drop("text")
+    return with_quality(docs, fit(docs, labels.where(~left_out(3, 1)))).drop("text")

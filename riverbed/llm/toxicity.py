@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from riverbed.llm.subwords import even_sample
 from riverbed.llm.texts import whole
-from riverbed.sources.tables import read_table
+from riverbed.sources.tables import read_table, staged
 
 #: Bounds of the sample and of the vocabulary.
 DOCUMENTS_PER_LABEL = 4000
@@ -68,37 +68,47 @@ def train(found: np.ndarray, grades: np.ndarray, vocabulary: dict[bytes, int]) -
     return model
 
 
-def marker_words(toxic: list[set[bytes]], clean: list[set[bytes]]) -> dict[bytes, int]:
-    """Words much more frequent among toxic documents, the most telling first."""
-    counts = [pd.Series([w for text in kind for w in text], dtype=object).value_counts() for kind in (toxic, clean)]
-    often = counts[0][counts[0] >= MIN_DOCUMENTS]
-    ratio = often / len(toxic) / ((counts[1].reindex(often.index).fillna(0) + 0.5) / (len(clean) + 1))
-    told = (often * np.log(ratio))[ratio >= MIN_RATIO]
-    ranked = sorted(told.items(), key=lambda x: (-x[1], x[0]))[:VOCABULARY]
-    return {w: i for i, (w, _) in enumerate(ranked)}
+def marker_words(rows: DataFrame) -> list[bytes]:
+    """Words much more frequent among the toxic documents of ``rows(toxic, words)``, the most
+    telling first.  Words are counted in parallel and at most ``VOCABULARY`` come back."""
+    toxic, clean = rows.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
+    counts = (rows.select("toxic", F.explode("words").alias("word")).groupBy("word")
+              .agg(F.count_if(F.col("toxic") == 1).alias("often"), F.count_if(F.col("toxic") == 0).alias("rarely"))
+              .where(F.col("often") >= MIN_DOCUMENTS))
+    ratio = F.col("often") / max(toxic, 1) / ((F.col("rarely") + 0.5) / (clean + 1))
+    told = (counts.withColumn("ratio", ratio).where(F.col("ratio") >= MIN_RATIO)
+            .orderBy(F.desc(F.col("often") * F.log("ratio")), "word").limit(VOCABULARY))
+    return [bytes(r["word"]) for r in told.collect()]
 
 
-def fit(docs: DataFrame) -> SeverityModel | None:
-    """A model of severity from the 0/1 labels in ``toxic``; None unless both occur.
+def fit(docs: DataFrame, labels: DataFrame) -> SeverityModel | None:
+    """A model of severity from the 0/1 labels in ``labels(doc_id, toxic)``; None unless both occur.
 
     The labels don't grade.  Toxic documents are graded 1 to ``GRADES`` by how many different
-    marker words they hold, in equal parts as far as ties allow.
+    marker words they hold, in equal parts as far as ties allow.  The sample is drawn from
+    the labels, so it is small enough to broadcast to the texts.
     """
     @F.pandas_udf("array<binary>")
-    def vocabulary_of(texts: pd.Series) -> pd.Series:
+    def words_of(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: sorted(words(t)))
 
-    rows = (even_sample(docs.where("toxic in (0, 1)").select("doc_id", "text", "toxic"), "toxic", DOCUMENTS_PER_LABEL)
-            .select("toxic", vocabulary_of(whole("text").cast("binary")).alias("words")).collect())
-    clean, toxic = ([set(map(bytes, r["words"])) for r in rows if r["toxic"] == label] for label in (0, 1))
-    if not (toxic and clean and (vocabulary := marker_words(toxic, clean))):
+    sample = even_sample(labels.where("toxic in (0, 1)"), "toxic", DOCUMENTS_PER_LABEL)
+    rows = staged(docs.join(F.broadcast(sample), "doc_id")
+                  .select("toxic", words_of(whole("text").cast("binary")).alias("words")), "labelled-words")
+    markers = marker_words(rows)
+    if not markers:
         return None
-    found = np.zeros((len(toxic) + len(clean), len(vocabulary)))
-    for row, text in enumerate(toxic + clean):
-        found[row, [vocabulary[w] for w in text & vocabulary.keys()]] = 1
-    held = found[:len(toxic)].sum(axis=1)
-    cuts = np.unique(np.quantile(held, np.arange(1, GRADES) / GRADES))
-    grades = np.concatenate([1 + (held[:, None] > cuts).sum(axis=1), np.zeros(len(clean), int)])
+    vocabulary = {w: i for i, w in enumerate(markers)}
+    held = rows.select("toxic", F.array_intersect("words", F.array(*map(F.lit, markers))).alias("words")).collect()
+    held.sort(key=lambda r: (r["toxic"], sorted(map(bytes, r["words"]))))
+    found = np.zeros((len(held), len(vocabulary)))
+    for row, text in enumerate(held):
+        found[row, [vocabulary[bytes(w)] for w in text["words"]]] = 1
+    toxic, number = np.array([r["toxic"] for r in held]) == 1, found.sum(axis=1)
+    if toxic.all():
+        return None
+    cuts = np.unique(np.quantile(number[toxic], np.arange(1, GRADES) / GRADES))
+    grades = np.where(toxic, 1 + (number[:, None] > cuts).sum(axis=1), 0)
     return train(found, np.unique(grades, return_inverse=True)[1], vocabulary)
 
 
@@ -122,4 +132,4 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expected severity of every document and whether it counts as toxic."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    return with_severity(docs, fit(docs.join(labels, "doc_id"))).drop("text")
+    return with_severity(docs, fit(docs, labels)).drop("text")
