@@ -81,7 +81,8 @@ def table_rows(section_rows: DataFrame, text: str = "proc_text") -> DataFrame:
     ``ID`` attribute as pid and its first three cells as name, date text and status.
     Empty or missing cells give null and later cells stay aligned; the date is the first
     11 characters read as ``dd MMM yyyy``."""
-    parsed = parse_once(section_rows, F.from_xml(F.col(text), PROCEDURE_TABLE_SCHEMA, {"mode": "PERMISSIVE"}), "_t")
+    parsed = parse_once(section_rows, F.from_xml(F.col(text), PROCEDURE_TABLE_SCHEMA,
+                                                     {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false"}), "_t")
     rows = parsed.select("doc_id", "modification_time", "section_index",
                          F.posexplode(F.col("_t.tbody.tr")).alias("row_index", "tr"))
 

@@ -68,7 +68,9 @@ BINARY_LISTING_SCHEMA = _struct(("path", S), ("modificationTime", T.TimestampTyp
                                 ("length", L), ("content", T.BinaryType()))
 
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
-_XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+_XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "ignoreSurroundingSpaces": "false"}
+#: Name of the member that closes the outer object in the JSON check; no payload has it.
+_AFTER = "end of the only member"
 
 
 def parse_once(df: DataFrame, parse: Column, out: str) -> DataFrame:
@@ -82,8 +84,15 @@ def parse_once(df: DataFrame, parse: Column, out: str) -> DataFrame:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text is one valid JSON value that is an object."""
-    return F.try_parse_json(text).isNotNull() & F.regexp_like(text, F.lit(r"^\s*\{"))
+    """True when the text is one valid JSON object with nothing but white space around it.
+
+    The text becomes a member of an outer object.  Only if it is a single value does that
+    object have exactly the two members put there; anything left over breaks it or adds one.
+    """
+    outer = F.concat(F.lit('{"only":'), text, F.lit(f',"{_AFTER}":0}}'))
+    members = F.json_object_keys(outer)
+    return F.regexp_like(text, F.lit(r"^\s*\{")) & F.coalesce(
+        members == F.array(F.lit("only"), F.lit(_AFTER)), F.lit(False))
 
 
 def parse_json_payload(df: DataFrame, payload: str = "payload", schema: T.StructType = WEATHER_SCHEMA,
@@ -91,15 +100,13 @@ def parse_json_payload(df: DataFrame, payload: str = "payload", schema: T.Struct
     """Parse a JSON text column with a declared schema into struct ``out`` and flag
     ``parsed``: the text is one valid JSON object.
 
-    A type mismatch in one field only nulls that field.  The full validity check runs only
-    for rows the declared parse flagged, so clean documents are parsed once.
+    A type mismatch in one field only nulls that field.
     """
-    df = parse_once(df, F.from_json(F.col(payload), schema, _JSON_OPTIONS), out)
-    flagged = F.col(f"{out}.{CORRUPT}").isNotNull() | F.col(out).isNull()
-    parsed = F.when(F.col(payload).isNull(), F.lit(False)).when(
-        flagged, is_json_object(F.col(payload))).otherwise(F.lit(True))
-    return df.withColumn("parsed", parsed).withColumn(
-        out, F.when(F.col("parsed"), F.col(out)))
+    valid = F.coalesce(is_json_object(F.col(payload)), F.lit(False))
+    df = parse_once(df, F.struct(F.from_json(F.col(payload), schema, _JSON_OPTIONS).alias("value"),
+                                 valid.alias("valid")), "_parse")
+    return df.select("*", F.when(F.col("_parse.valid"), F.col("_parse.value")).alias(out),
+                     F.col("_parse.valid").alias("parsed")).drop("_parse")
 
 
 def read_json_docs(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -127,25 +134,33 @@ def decode_xml_text(df: DataFrame, content: str = "content", out: str = "text")
     return df.withColumn(out, utf8_text(F.col(content)))
 
 
-def _root_is(text: Column, tag: str) -> Column:
-    # An optional XML declaration, comments or white space, then the root start tag, and
-    # nothing but white space after the root's end.
-    prolog = r"^\s*(<\?xml[^>]*\?>)?\s*(<!--(?:(?!-->)[\s\S])*-->\s*)*"
-    opened = F.regexp_like(text, F.lit(prolog + f"<{tag}[\\s/>]"))
-    closed = F.regexp_like(text, F.lit(f"(</{tag}\\s*>|<{tag}[^<>]*/>)\\s*$"))
-    return opened & closed
+#: What may stand before and after the root element: white space, comments, instructions.
+_XML_MISC = r"(?:\s+|<!--[\s\S]*?-->|<\?(?!xml\s)[\s\S]*?\?>)*+"
+#: Byte-order mark, XML declaration and document type, which may only open a document.
+_XML_PROLOG = (r"^\uFEFF?(?:<\?xml\s[^>]*\?>)?" + _XML_MISC
+               + r"(?:<!DOCTYPE[^>\[]*(?:\[[^\]]*\]\s*)?>" + _XML_MISC + ")?")
 
 
 def parse_xml_text(df: DataFrame, schema: T.StructType = CLINICAL_SCHEMA, text: str = "text",
                    root: str = "document", out: str = "doc") -> DataFrame:
     """Parse XML text with a declared schema into struct ``out`` and flag ``well_formed``:
     one well-formed document whose root element is ``root``.  Malformed documents keep
-    ``out`` null; their text stays available for a corrupt-record output."""
-    df = parse_once(df, F.from_xml(F.col(text), schema, _XML_OPTIONS), out)
-    ok = (F.col(text).isNotNull() & F.col(out).isNotNull()
-          & F.col(f"{out}.{CORRUPT}").isNull() & _root_is(F.col(text), root))
-    return df.withColumn("well_formed", F.coalesce(ok, F.lit(False))).withColumn(
-        out, F.when(F.col("well_formed"), F.col(out)))
+    ``out`` null; their text stays available for a corrupt-record output.
+
+    The document is parsed inside an outer element, which shows a second root.  Spaces in
+    values and attributes are kept.
+    """
+    fields = T.StructType([f for f in schema.fields if f.name != CORRUPT])
+    outer = _struct((root, T.ArrayType(fields)), (CORRUPT, S))
+    body = F.regexp_replace(F.col(text), _XML_PROLOG, "")
+    alone = F.regexp_like(body, F.lit(f"^<{root}[\\s/>]")) & F.regexp_like(
+        body, F.lit(f"(?:</{root}\\s*>|^<{root}[^<>]*/>){_XML_MISC}$"))
+    parsed = F.from_xml(F.concat(F.lit("<outer>"), body, F.lit("</outer>")), outer, _XML_OPTIONS)
+    df = parse_once(df, F.struct(parsed.alias("outer"), alone.alias("alone")), "_parse")
+    roots = F.col(f"_parse.outer.{root}")
+    ok = F.col("_parse.alone") & F.col(f"_parse.outer.{CORRUPT}").isNull() & (F.size(roots) == 1)
+    return df.select("*", F.coalesce(ok, F.lit(False)).alias("well_formed")).select(
+        "*", F.when(F.col("well_formed"), F.get(roots, 0)).alias(out)).drop("_parse")
 
 
 def read_xml_docs(spark: SparkSession, path: str, row_tag: str = "document",

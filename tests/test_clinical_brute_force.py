@@ -50,9 +50,9 @@ def _date(text):
 
 
 def _cell(cells, i):
-    if i >= len(cells) or cells[i].text is None or cells[i].text.strip() == "":
+    if i >= len(cells) or not cells[i].text:
         return None
-    return cells[i].text.strip()
+    return cells[i].text
 
 
 def brute_force(docs):

@@ -116,6 +116,36 @@ def test_malformed_wrong_root_and_bad_bytes(spark):
     assert "MRI sc�an" in text
 
 
+def test_only_one_json_object_counts_as_parsed(spark):
+    # Texts around one object, made up to look almost right.
+    one = '{"success": false}'
+    cases = {one: True, f" {one}\n": True, '{"current": {"temperature": "mild"}}': True,
+             f"{one} trailing": False, one + one: False, "{},{}": False, "{}],[{}": False, "{}]": False,
+             "{}}": False, "[1]": False, "7": False, "": False}
+    parsed = W.parse_docs(_docs(spark, list(cases))).orderBy("doc_id").collect()
+    assert {r.payload: r.parsed for r in parsed} == cases
+    assert all((r.doc is not None) == r.parsed for r in parsed)
+
+
+def test_only_one_document_element_is_well_formed(spark):
+    # Prologs, comments and left-over content around one document, made up for the test.
+    doc = "<document><component/></document>"
+    cases = {doc: True, f"\ufeff<?xml version='1.0'?>\n{doc}\n<!-- </document> end -->\n": True,
+             f"<!DOCTYPE document [<!ELEMENT component EMPTY>]>{doc}": True, f"<!-- first -->{doc}": True,
+             "<document/>": True, doc + doc: False, f"{doc}<other/>": False, f"{doc} text": False,
+             f" <?xml version='1.0'?>{doc}": False, "<document/><document/>": False, doc[:-3]: False}
+    parsed = C.parse_clinical(_clinical(spark, [c.encode() for c in cases])).orderBy("doc_id").collect()
+    assert {r.text: r.well_formed for r in parsed} == cases
+
+
+def test_titles_and_cells_keep_their_spaces(spark):
+    docs = _clinical(spark, [_doc(_section(" HISTORY OF PROCEDURES", TABLE)),
+                             _doc(_section("HISTORY OF PROCEDURES", TABLE.replace("MRI scan", " MRI scan ")))])
+    parsed = C.parse_clinical(docs)
+    assert [r.doc_id for r in C.sections(parsed).collect()] == [1]
+    assert C.table_rows(C.sections(parsed)).orderBy("row_index").first().name == " MRI scan "
+
+
 def test_recent_counts_exclude_the_day_three_months_before(spark):
     procs = spark.createDataFrame([(1, dt.date(2024, 10, 1)), (2, dt.date(2024, 10, 2)), (3, dt.date(2025, 1, 1)),
                                    (4, None), (5, dt.date(2025, 1, 2))], "pid bigint, proc_date date")
