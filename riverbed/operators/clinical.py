@@ -23,6 +23,12 @@ ADDRESS_FIELDS = (("Hospital", "hospital"), ("streetAddressLine", "street"), ("c
 PROCEDURE_KEY = ("pid", "name", "proc_date")
 ADDRESS_KEY = ("pid", "hospital")
 
+# Everything a clinical file gives, in one table: ``kind`` is procedure, address or
+# malformed, and ``name`` the procedure, the hospital or the file's path.
+RECORD_KEY = ("kind", "pid", "name", "proc_date")
+RECORD_VALUES = ("status", "street", "city", "state", "country", "postal_code", "text")
+RECORD_ORDER = ("modification_time", "doc_id", "part", "item")
+
 
 def parse_clinical(docs: DataFrame, content: str = "content") -> DataFrame:
     """Documents with ``text`` (UTF-8, bad bytes replaced), parsed ``doc`` and ``well_formed``."""
@@ -68,9 +74,9 @@ def addresses(parsed: DataFrame, display_name: str = PROCEDURE_SECTION) -> DataF
     performers = F.flatten(per_section)
     df = parsed.where(F.col("well_formed")).select(
         "doc_id", "modification_time", F.posexplode(performers).alias("performer_index", "performer"))
-    df = df.select("doc_id", "modification_time", "performer_index",
-                   F.col("performer.assignedEntity.Addr.id").alias("ids"),
-                   *[F.col(f"performer.assignedEntity.Addr.{src}").alias(dst) for src, dst in ADDRESS_FIELDS])
+    df = df.selectExpr("doc_id", "modification_time", "performer_index",
+                       *[f"performer.assignedEntity.Addr.{src} as {dst}"
+                         for src, dst in (("id", "ids"), *ADDRESS_FIELDS)])
     df = explode_ids(df, "ids", ",", out="pid", index="item_index")
     return df.select("doc_id", "modification_time", "performer_index", "item_index", "pid",
                      *[dst for _, dst in ADDRESS_FIELDS])
@@ -93,3 +99,19 @@ def table_rows(section_rows: DataFrame, text: str = "proc_text") -> DataFrame:
         "doc_id", "modification_time", "section_index", "row_index",
         F.trim(F.col("tr._ID")).try_cast("long").alias("pid"),
         cell(0).alias("name"), prefix_date(cell(1)).alias("proc_date"), cell(2).alias("status"))
+
+
+def records(parsed: DataFrame) -> DataFrame:
+    """Procedure rows, address rows with a pid and malformed documents as rows of one shape
+    (``RECORD_KEY``, ``RECORD_VALUES``, ``RECORD_ORDER``)."""
+    procedures = table_rows(sections(parsed)).selectExpr(
+        "'procedure' as kind", "pid", "name", "proc_date", "status",
+        "modification_time", "doc_id", "section_index as part", "row_index as item")
+    places = addresses(parsed).where("pid is not null").selectExpr(
+        "'address' as kind", "pid", "hospital as name", *[name for _, name in ADDRESS_FIELDS[1:]],
+        "modification_time", "doc_id", "performer_index as part", "item_index as item")
+    malformed = parsed.where("not well_formed").selectExpr(
+        "'malformed' as kind", "path as name", "text", "modification_time", "doc_id", "0 as part", "0 as item")
+    rows = (procedures.unionByName(places, allowMissingColumns=True)
+            .unionByName(malformed, allowMissingColumns=True))
+    return rows.select(*RECORD_KEY, *RECORD_VALUES, *RECORD_ORDER)

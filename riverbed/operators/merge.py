@@ -24,7 +24,7 @@ def _order_struct(df: DataFrame, order_by: Sequence[str], keys: Sequence[str]) -
     # Explicit order first, then every other column, so that ties are broken the same
     # way on every run.
     rest = [c for c in df.columns if c not in keys and c not in order_by]
-    return F.struct(*[F.col(c) for c in order_by], *[F.col(c) for c in rest])
+    return F.struct(*order_by, *rest)
 
 
 def pick_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
@@ -35,10 +35,10 @@ def pick_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
     values = [c for c in df.columns if c not in keys]
     if not values:
         return df.select(*keys).distinct()
-    row = F.struct(*[F.col(c) for c in values])
+    row = F.struct(*values)
     pick = F.max_by if newest else F.min_by
     out = df.groupBy(*keys).agg(pick(row, _order_struct(df, order_by, keys)).alias(_ROW))
-    return out.select(*[F.col(c) for c in keys], *[F.col(f"{_ROW}.{c}") for c in values]).select(*df.columns)
+    return out.select(*[c if c in keys else f"{_ROW}.{c}" for c in df.columns])
 
 
 def dedupe(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -68,6 +68,17 @@ def new_rows(target: DataFrame, source: DataFrame, keys: Sequence[str],
     return source.join(target_keys, cond, "left_anti")
 
 
+def earlier_rows(target: DataFrame, source: DataFrame, keys: Sequence[str],
+                 order_by: Sequence[str]) -> DataFrame:
+    """The first source row of each key that the target lacks, or has only with a later
+    ``order_by``.  Appending them batch by batch and reading with ``pick_per_key`` gives the
+    insert-only table in document order, whatever order the batches arrive in."""
+    same_key = [f"new.{k} <=> stored.{k}" for k in keys]
+    new_order, stored_order = (", ".join(f"{side}.{c}" for c in order_by) for side in ("new", "stored"))
+    known = " and ".join([*same_key, f"struct({stored_order}) <= struct({new_order})"])
+    return pick_per_key(source, keys, order_by).alias("new").join(target.alias("stored"), F.expr(known), "left_anti")
+
+
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], order_by: Sequence[str],
            update_cols: Sequence[str] | None = None) -> DataFrame:
     """Type-1 upsert.  The source is first reduced to its newest row per key; a matched key

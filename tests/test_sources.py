@@ -122,6 +122,50 @@ def test_first_arrivals_keep_the_earliest_row_across_batches(spark, tmp_path):
     spark.createDataFrame(second, schema).coalesce(1).write.parquet(f"{landing}/2")
     rows = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
             .option("recursiveFileLookup", True).parquet(landing))
-    J.run_first_arrivals(rows, ["key", "ts"], ["landed_at", "doc_id"], out, str(tmp_path / "ckpt")).awaitTermination()
-    got = sorted((r.key or "", r.val) for r in spark.read.parquet(out).collect())
+    for _ in range(2):  # The second run restarts from the checkpoint and finds nothing new.
+        J.run_dedupe_stream(rows, ["key", "ts"], "ts", ["landed_at", "doc_id"], out,
+                            str(tmp_path / "ckpt")).awaitTermination()
+    got = sorted((r.key or "", r.val) for r in J.emitted_rows(spark, out, rows.schema).read().collect())
     assert got == [("", 5), ("a", 1), ("b", 7)]
+
+
+def _procedure_file(status: str) -> str:
+    """A made-up clinical document with one procedure."""
+    table = f'<table><thead/><tbody><tr ID="1"><td>MRI</td><td>17 Apr 2023</td><td>{status}</td></tr></tbody></table>'
+    return ('<document><component><structuredBody><component><section><code displayName="HISTORY OF PROCEDURES"/>'
+            f'<text><![CDATA[{table}]]></text></section></component></structuredBody></component></document>')
+
+
+def test_xml_stream_restarts_and_the_earliest_document_wins(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from riverbed.streaming.sources import stream_xml_docs
+
+    landing, out = tmp_path / "landing", str(tmp_path / "out")
+    landing.mkdir()
+    # Files are named by document time; the oldest document arrives last.
+    for wave in ({"2": _procedure_file("Active"), "3": "<document>"}, {"1": _procedure_file("Planned")}):
+        for name, text in wave.items():
+            (landing / f"{name}.xml").write_text(text)
+        number = F.regexp_extract("path", r"(\d+)\.xml$", 1).cast("long")
+        files = stream_xml_docs(spark, str(landing), max_files=1).withColumn("doc_id", number).withColumn(
+            "modification_time", F.timestamp_seconds(number).cast("timestamp_ntz"))
+        J.run_xml_stream(files, out, str(tmp_path / "ckpt")).awaitTermination()
+    records = J.clinical_records(spark, out, files.schema["doc_id"].dataType).read()
+    assert [(r.pid, r.name, r.status) for r in J.stored_procedures(records).collect()] == [(1, "MRI", "Planned")]
+    assert [r.text for r in records.where("kind = 'malformed'").collect()] == ["<document>"]
+
+
+def test_file_stream_takes_files_eleven_years_apart(spark, tmp_path):
+    from riverbed.streaming.sources import stream_text_docs
+
+    landing, out = tmp_path / "landing", str(tmp_path / "out")
+    landing.mkdir()
+    for name, year in (("old", 2014), ("new", 2025)):
+        (landing / name).write_text(name)
+        stamp = dt.datetime(year, 1, 1).timestamp()
+        os.utime(landing / name, (stamp, stamp))
+    stream = stream_text_docs(spark, str(landing), max_files=1).select("payload")
+    stream.writeStream.format("parquet").option("path", out).option("checkpointLocation", str(tmp_path / "ckpt")) \
+        .trigger(availableNow=True).start().awaitTermination()
+    assert sorted(r.payload for r in spark.read.parquet(out).collect()) == ["new", "old"]
