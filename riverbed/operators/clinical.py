@@ -7,7 +7,7 @@ are kept so that "first occurrence" is well defined.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,11 +40,12 @@ def _sections_in_order():
     return F.filter(F.coalesce(F.col(COMPONENTS), F.array()), lambda c: c["section"].isNotNull())
 
 
-def section_titles(parsed: DataFrame) -> DataFrame:
-    """The display name of every section in document order; null when not well formed."""
+def section_titles(parsed: DataFrame, *keep: str | Column) -> DataFrame:
+    """The display name of every section in document order, null when not well formed; and
+    the columns ``keep``."""
     titles = F.transform(_sections_in_order(), lambda c: c["section"]["code"]["_displayName"])
     return parsed.select("doc_id", "well_formed",
-                         F.when(F.col("well_formed"), titles).alias("sections"))
+                         F.when(F.col("well_formed"), titles).alias("sections"), *keep)
 
 
 def sections(parsed: DataFrame, display_name: str = PROCEDURE_SECTION) -> DataFrame:

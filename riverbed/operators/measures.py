@@ -92,10 +92,6 @@ def share(history: DataFrame, by: Sequence[str] = ("atmosphere_id",), col: str =
     return per.select(*by, col, F.try_divide(F.col(col), F.nullif(overall, F.lit(0.0))).alias("share"))
 
 
-def distinct_values(df: DataFrame, col: str) -> DataFrame:
-    return df.select(col).distinct()
-
-
 def calendar(df: DataFrame, ts: str) -> DataFrame:
     """Every day from 1 January of the first year of ``ts`` to 31 December of the last,
     with year, month number and English name, quarter, ``Qtr n`` and day of month."""

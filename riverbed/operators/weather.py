@@ -7,7 +7,7 @@ history and the country and weather dimensions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riverbed.functions.text import first_item, first_token, suffix_key
@@ -38,8 +38,8 @@ def parse_docs(docs: DataFrame) -> DataFrame:
     return df.withColumn("is_error", is_error).withColumn("is_valid", F.coalesce(valid, F.lit(False)))
 
 
-def doc_fields(parsed: DataFrame) -> DataFrame:
-    """The response fields most checks look at, flat."""
+def doc_fields(parsed: DataFrame, *keep: str | Column) -> DataFrame:
+    """The response fields most checks look at, flat; and the columns ``keep``."""
     return parsed.select(
         "doc_id", "parsed", "is_error",
         F.col("doc.request.query").alias("query"),
@@ -47,7 +47,7 @@ def doc_fields(parsed: DataFrame) -> DataFrame:
         F.col("doc.location.region").alias("region"),
         F.col("doc.location.localtime").alias("localtime"),
         F.col("doc.current.weather_code").alias("weather_code"),
-        F.col("doc.current.weather_descriptions").alias("descriptions"))
+        F.col("doc.current.weather_descriptions").alias("descriptions"), *keep)
 
 
 def clean_lookup(raw: DataFrame) -> DataFrame:

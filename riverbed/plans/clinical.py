@@ -12,8 +12,9 @@ from riverbed.operators.measures import recent_counts
 from riverbed.operators.merge import insert_missing, pick_per_key
 from riverbed.operators.ordering import listing, top_k
 from riverbed.session import work_dir
+from riverbed.sources.documents import decode_xml_text, infer_xml_schema
 from riverbed.sources.files import append_typed, csv_lines_to_rows
-from riverbed.sources.tables import read_table, stage
+from riverbed.sources.tables import read_table, stage, staged
 
 DEFAULT_CUTOFF = "2025-04-01 00:00:00"
 DEFAULT_AS_OF = "2025-01-01"
@@ -29,6 +30,10 @@ ADDRESS_COLUMNS = tuple(f.name for f in ADDRESS_TABLE.fields)
 PROCEDURE_COLUMNS = tuple(f.name for f in PROCEDURE_TABLE.fields)
 
 
+def _texts(spark, data_dir) -> DataFrame:
+    return decode_xml_text(read_table(spark, data_dir, "clinical_docs"))
+
+
 def _parsed(spark, data_dir) -> DataFrame:
     return C.parse_clinical(read_table(spark, data_dir, "clinical_docs"))
 
@@ -58,17 +63,20 @@ def address_table(rows: DataFrame) -> DataFrame:
 
 def clinical_doc_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """File bytes decoded as UTF-8, malformed sequences replaced."""
-    return _parsed(spark, data_dir).select("doc_id", "text")
+    return _texts(spark, data_dir).select("doc_id", "text")
 
 
 def clinical_doc_parse(spark: SparkSession, data_dir: str, corrupt_dir: str | None = None) -> DataFrame:
     """Each document's section titles; malformed documents are written to a separate
     corrupt-record output and reported with null sections."""
     parsed = _parsed(spark, data_dir)
+    titles = C.section_titles(parsed, "path", "modification_time",
+                              F.when(~F.col("well_formed"), F.col("text")).alias("text"))
+    titles = staged(titles, "clinical-titles")
     target = corrupt_dir or work_dir(spark, "clinical_corrupt")
-    parsed.where(~F.col("well_formed")).select("doc_id", "path", "modification_time", "text") \
+    titles.where("not well_formed").select("doc_id", "path", "modification_time", "text") \
         .write.mode("append").parquet(target)
-    return C.section_titles(parsed)
+    return titles.select("doc_id", "well_formed", "sections")
 
 
 def procedure_section_select(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,7 +208,6 @@ def clinical_load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def clinical_schema_inference(spark: SparkSession, data_dir: str, row_tag: str = "document") -> DataFrame:
     """One schema inferred by Spark's XML reader over every decoded document, to freeze
     before streaming; one row per top-level field with its type."""
-    texts = _parsed(spark, data_dir).select("text").rdd.map(lambda r: r[0] or "")
-    inferred = spark.read.option("rowTag", row_tag).xml(texts).schema
+    inferred = infer_xml_schema(_texts(spark, data_dir), row_tag=row_tag)
     rows = [(f.name, f.dataType.simpleString()) for f in inferred.fields]
     return spark.createDataFrame(rows, "field string, data_type string")

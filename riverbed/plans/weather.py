@@ -14,7 +14,8 @@ from riverbed.operators.merge import dedupe, history_by_arrival, pick_per_key, u
 from riverbed.operators.star import (build_star, load_star, read_star,
                                      star_store)
 from riverbed.session import work_dir
-from riverbed.sources.tables import read_table, stage
+from riverbed.sources.documents import ddl, infer_json_schema
+from riverbed.sources.tables import read_table, stage, staged
 
 DEFAULT_CUTOFF = "2025-04-01 00:00:00"
 
@@ -47,11 +48,12 @@ def _now() -> _dt.datetime:
 def weather_doc_parse(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
     """Every landed payload parsed with the declared schema; unparseable payloads are
     written with their doc_id to a quarantine folder."""
-    parsed = W.parse_docs(_docs(spark, data_dir))
-    target = quarantine or f"{work_dir(spark, 'weather_quarantine')}"
-    parsed.where(~F.col("parsed")).select("doc_id", "file_path", "landed_at", "payload") \
-        .write.mode("append").parquet(target)
-    return W.doc_fields(parsed)
+    fields = W.doc_fields(W.parse_docs(_docs(spark, data_dir)), "file_path", "landed_at",
+                          F.when(~F.col("parsed"), F.col("payload")).alias("payload"))
+    fields = staged(fields, "weather-fields")
+    fields.where("not parsed").select("doc_id", "file_path", "landed_at", "payload") \
+        .write.mode("append").parquet(quarantine or work_dir(spark, "weather_quarantine"))
+    return fields.drop("file_path", "landed_at", "payload")
 
 
 def weather_load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,11 +234,10 @@ def map_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One merged schema over every parseable landed document, inferred in one distributed
-    aggregation, to be frozen for the stream; also the number of documents it covers."""
-    parsed = _docs(spark, data_dir).select(F.try_parse_json("payload").alias("v"))
-    return parsed.where(F.col("v").isNotNull()).agg(
-        F.schema_of_variant_agg("v").alias("schema"), F.count(F.lit(1)).alias("documents"))
+    """One schema for every parseable landed document, as DDL text to start the file stream
+    with, and the number of documents it covers."""
+    schema, documents = infer_json_schema(_docs(spark, data_dir))
+    return spark.createDataFrame([(ddl(spark, schema), documents)], "schema string, documents bigint")
 
 
 # ---------------------------------------------------------------- expected results in SQL (DuckDB)

@@ -7,6 +7,8 @@ the same plan serves batch and streaming.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -109,6 +111,28 @@ def parse_json_payload(df: DataFrame, payload: str = "payload", schema: T.Struct
                      F.col("_parse.valid").alias("parsed")).drop("_parse")
 
 
+def infer_json_schema(docs: DataFrame, payload: str = "payload") -> tuple[T.StructType, int]:
+    """One schema for all texts that are a JSON object, and how many those are.
+
+    It is found in one distributed aggregation.  Fields that only ever hold null become
+    strings.  Pass the schema, or its DDL text (``ddl``), to a file stream.
+    """
+    objects = docs.where(is_json_object(F.col(payload))).select(F.parse_json(payload).alias("v"))
+    found, documents = objects.agg(F.schema_of_variant_agg("v"), F.count("*")).first()
+    if not documents:
+        return T.StructType([]), 0
+    # Names in back quotes stay as they are; between them, type names become Spark's own.
+    parts = found.split("`")
+    parts[::2] = [p.replace("OBJECT<", "STRUCT<").replace("VOID", "STRING").replace("VARIANT", "STRING")
+                  for p in parts[::2]]
+    return T.DataType.fromDDL("`".join(parts)), documents
+
+
+def ddl(spark: SparkSession, schema: T.StructType) -> str:
+    """The schema as text that Spark's readers take."""
+    return spark._jvm.org.apache.spark.sql.types.DataType.fromJson(schema.json()).toDDL()
+
+
 def read_json_docs(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a folder or glob of multi-line JSON files, one document per file.
 
@@ -163,21 +187,10 @@ def parse_xml_text(df: DataFrame, schema: T.StructType = CLINICAL_SCHEMA, text:
         "*", F.when(F.col("well_formed"), F.get(roots, 0)).alias(out)).drop("_parse")
 
 
-def read_xml_docs(spark: SparkSession, path: str, row_tag: str = "document",
-                  schema: T.StructType | None = None) -> DataFrame:
-    """Read XML files with Spark's XML reader, one row per ``row_tag`` element.
-
-    With no schema the reader infers one over all documents; with one, the parse is
-    declared and malformed records land in ``_corrupt_record``.
-    """
-    reader = (spark.read.format("xml").option("rowTag", row_tag).option("mode", "PERMISSIVE")
-              .option("columnNameOfCorruptRecord", CORRUPT))
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.load(path)
-
-
-def read_binary_docs(spark: SparkSession, path: str, glob: str = "*.xml") -> DataFrame:
-    """A binary file listing (path, modificationTime, length, content) of landed files."""
-    return (spark.read.format("binaryFile").option("pathGlobFilter", glob)
-            .option("recursiveFileLookup", True).load(path))
+def infer_xml_schema(docs: DataFrame, text: str = "text", row_tag: str = "document") -> T.StructType:
+    """The schema that Spark's XML reader infers over all texts."""
+    spark = docs.sparkSession
+    encoder = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    strings = getattr(docs.select(text).dropna()._jdf, "as")(encoder)
+    schema = spark._jsparkSession.read().option("rowTag", row_tag).xml(strings).schema()
+    return T.StructType.fromJson(json.loads(schema.json()))

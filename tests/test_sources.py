@@ -169,3 +169,26 @@ def test_file_stream_takes_files_eleven_years_apart(spark, tmp_path):
     stream.writeStream.format("parquet").option("path", out).option("checkpointLocation", str(tmp_path / "ckpt")) \
         .trigger(availableNow=True).start().awaitTermination()
     assert sorted(r.payload for r in spark.read.parquet(out).collect()) == ["new", "old"]
+
+
+def test_inferred_schema_starts_a_file_stream(spark, tmp_path):
+    from riverbed.sources.documents import ddl, infer_json_schema
+
+    folder, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    error = {"success": False, "error": {"code": 611, "some info": None}}
+    _land(folder, [json.dumps(DOC, indent=2), json.dumps(error), "{broken"])
+    schema, documents = infer_json_schema(read_text_files(spark, folder))
+    assert documents == 2 and schema["error"].dataType["some info"].dataType.simpleString() == "string"
+    stream = spark.readStream.schema(ddl(spark, schema)).option("multiLine", True).json(folder)
+    stream.select("location.country", "error.code").writeStream.format("parquet").option("path", out) \
+        .option("checkpointLocation", str(tmp_path / "ckpt")).trigger(availableNow=True).start().awaitTermination()
+    got = {tuple(r) for r in spark.read.parquet(out).collect()}
+    assert got == {("Peru", None), (None, 611), (None, None)}
+
+
+def test_xml_schema_is_inferred_from_texts(spark):
+    from riverbed.sources.documents import infer_xml_schema
+
+    docs = spark.createDataFrame([("<document><a>1</a></document>",), (None,), ("<document><b>x</b></document>",)],
+                                 "text string")
+    assert infer_xml_schema(docs).simpleString() == "struct<a:bigint,b:string>"
