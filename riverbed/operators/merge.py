@@ -68,17 +68,6 @@ def new_rows(target: DataFrame, source: DataFrame, keys: Sequence[str],
     return source.join(target_keys, cond, "left_anti")
 
 
-def earlier_rows(target: DataFrame, source: DataFrame, keys: Sequence[str],
-                 order_by: Sequence[str]) -> DataFrame:
-    """The first source row of each key that the target lacks, or has only with a later
-    ``order_by``.  Appending them batch by batch and reading with ``pick_per_key`` gives the
-    insert-only table in document order, whatever order the batches arrive in."""
-    same_key = [f"new.{k} <=> stored.{k}" for k in keys]
-    new_order, stored_order = (", ".join(f"{side}.{c}" for c in order_by) for side in ("new", "stored"))
-    known = " and ".join([*same_key, f"struct({stored_order}) <= struct({new_order})"])
-    return pick_per_key(source, keys, order_by).alias("new").join(target.alias("stored"), F.expr(known), "left_anti")
-
-
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], order_by: Sequence[str],
            update_cols: Sequence[str] | None = None) -> DataFrame:
     """Type-1 upsert.  The source is first reduced to its newest row per key; a matched key
