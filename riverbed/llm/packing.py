@@ -27,8 +27,13 @@ CAPACITY = 2048
 END_OF_TEXT = 0
 #: Words whose ids a process remembers; beyond that it starts afresh.
 REMEMBERED_WORDS = 1_400_000
-#: Texts split into words at once.
+#: Texts split into words at once, and new words encoded as one text.
 TEXTS_AT_ONCE = 200
+WORDS_AT_ONCE = 200
+#: What the vocabulary puts at the end of a token that ends a word.
+WORD_END = "</w>"
+#: Marks that make tokens of their own when they follow a letter.
+MARKS = b"!$&*,.:;?"
 
 
 def default_tokenizer() -> str:
@@ -40,22 +45,51 @@ class WordEncoder:
     """Token ids of UTF-8 texts, for tokenizers that ignore case and never join words over
     white space.
 
-    Each word is encoded once and remembered as little-endian 32-bit ids.  A comma or full
-    stop after a letter is a token of its own, so it is looked up apart from the word.
+    Each word is encoded once and remembered as little-endian 32-bit ids.  Marks after its
+    last letter are looked up apart from the word.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(encoding.ids, "<u4") for encoding in found]
 
     def learn(self, words: set[bytes]) -> None:
-        marked = [w for w in words if w[-1:] in (b",", b".") and w[-2:-1].isalpha()]
-        plain = list((words.difference(marked) | {w[:-1] for w in marked} | {b",", b"."}) - self.known.keys())
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in plain], add_special_tokens=False)
-        for word, encoding in zip(plain, found):
-            self.known[word] = np.array(encoding.ids, "<u4").tobytes()
-        for word in marked:
-            self.known[word] = self.known[word[:-1]] + self.known[word[-1:]]
+        """Remember the ids of new words.
+
+        Many words of letters are encoded as one text, which is cut where words end.  Should
+        the tokenizer see more words in it than there are, each is encoded by itself.
+        """
+        marked, parts = {}, set()
+        for word in words:
+            bare = word.rstrip(MARKS)
+            if len(bare) < len(word) and bare[-4:].decode(errors="ignore").lower()[-1:].isalpha():
+                marked[word] = len(bare)
+                parts.add(bare)
+                parts.add(word[len(bare):])
+            else:
+                parts.add(word)
+        plain = {w: w.decode() for w in parts if w not in self.known}
+        letters = [w for w, text in plain.items() if text.isalpha()]
+        single = [w for w, text in plain.items() if not text.isalpha()]
+        groups = [letters[at:at + WORDS_AT_ONCE] for at in range(0, len(letters), WORDS_AT_ONCE)]
+        for group, ids in zip(groups, self._encode([b" ".join(g).decode() for g in groups])):
+            ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
+            if len(ends) == len(group):
+                data = ids.tobytes()
+                self.known.update((w, data[start:end]) for w, start, end in zip(group, [0, *ends], ends))
+            else:
+                single += group
+        for word, ids in zip(single, self._encode([plain[w] for w in single])):
+            self.known[word] = ids.tobytes()
+        for word, end in marked.items():
+            self.known[word] = self.known[word[:end]] + self.known[word[end:]]
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """Texts with marks such as ``<|endoftext|>`` keep their case: only the exact mark is special."""
