@@ -13,6 +13,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, LongType
 
 from riverbed.llm.components import connected_components
 from riverbed.llm.texts import whole
@@ -76,31 +77,37 @@ def _lines(docs: DataFrame) -> DataFrame:
     return split.where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).withColumn("id", F.xxhash64("line"))
 
 
-def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Links ``(a, b)`` between the ids of similar lines in ``lines(id, line)``, unique by id.
+@F.pandas_udf(ArrayType(LongType()))
+def _sign(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    for batch in batches:
+        yield pd.Series(list(band_keys(list(batch))))
+
+
+@F.pandas_udf(DoubleType())
+def _likeness(a: pd.Series, b: pd.Series) -> pd.Series:
+    return pd.Series([jaccard(x, y) for x, y in zip(a, b)], dtype=float)
+
+
+def similar_lines(signed: DataFrame, lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Links ``(a, b)`` between the ids of similar lines.
+
+    ``signed(id, place, keys)`` has one row per different line: where it first occurs and its
+    band keys.  Texts are read from ``lines(id, place, line)``, for candidates only.
 
     In each band every line is compared with one leader of those that share its key.  The
     leader is drawn anew per band, so a line meets up to ``BANDS`` others, and the number
     of comparisons is in proportion to the lines even when very many are alike.
     """
-    @F.pandas_udf("array<long>")
-    def sign(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
-            yield pd.Series(list(band_keys(list(batch))))
-
-    @F.pandas_udf("double")
-    def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([jaccard(x, y) for x, y in zip(a, b)], dtype=float)
-
-    keys = staged(lines.select("id", sign(F.col("line").cast("binary")).alias("keys"))
-                  .select("id", F.explode("keys").alias("key")), "band-keys")
+    keys = signed.select("id", F.explode("keys").alias("key"))
     leaders = (keys.groupBy("key").agg(F.min(F.struct(F.xxhash64("key", "id"), "id"))["id"].alias("a"), F.count("*").alias("n"))
                .where("n > 1").select("key", "a"))
     pairs = staged(keys.join(leaders, "key").select("a", F.col("id").alias("b")).where("a <> b").distinct(), "pairs")
-    needed = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "id")
-    texts = staged(lines.join(needed, "id", "left_semi").select("id", F.col("line").cast("binary").alias("line")), "candidates")
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    places = staged(signed.select("id", "place").join(needed, "id", "left_semi"), "candidate-places")
+    texts = staged(lines.join(places, ["id", "place"], "left_semi").dropDuplicates(["id"])
+                   .select("id", F.col("line").cast("binary").alias("line")), "candidates")
     compared = (pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
-                .where(likeness("line_a", "line_b") >= similarity))
+                .where(_likeness("line_a", "line_b") >= similarity))
     return compared.select("a", "b")
 
 
@@ -110,17 +117,16 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     Of each component of similar lines, the one with the smallest ``doc_id``, then line
     number, stays.  Blank lines are left alone; null texts have no lines.
     """
-    lines = _lines(docs)
-    places = staged(lines.select("doc_id", "line_no", "id"), "line-places")
-    first = staged(places.groupBy("id").agg(F.min(F.struct("doc_id", "line_no")).alias("first")), "first-places")
-    chosen = first.select("id", "first.*")
-    distinct = lines.join(chosen, ["id", "doc_id", "line_no"], "left_semi").select("id", "line").dropDuplicates(["id"])
-    groups = connected_components(similar_lines(distinct))
+    lines = _lines(docs).withColumn("place", F.struct("doc_id", "line_no"))
+    places = staged(lines.select("id", "place", _sign(F.col("line").cast("binary")).alias("keys")), "signed-lines")
+    first = staged(places.groupBy("id").agg(F.min(F.struct("place", "keys")).alias("first")).select("id", "first.*"),
+                   "first-places")
+    groups = connected_components(similar_lines(first, lines.select("id", "place", "line")))
     placed = first.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn(
         "component", F.coalesce("component", "id"))
-    keep = placed.groupBy("component").agg(F.min("first").alias("keep"))
+    keep = placed.groupBy("component").agg(F.min("place").alias("keep"))
     kept = placed.join(keep, "component").select("id", "keep")
-    return places.join(kept, "id").where(F.struct("doc_id", "line_no") != F.col("keep")).select("doc_id", "line_no")
+    return places.select("id", "place").join(kept, "id").where("place <> keep").select("place.*")
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
