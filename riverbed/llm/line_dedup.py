@@ -1,8 +1,9 @@
 """Fuzzy line de-duplication: of lines that are nearly the same, the first one stays.
 
 Lines are signed by MinHash over character shingles.  Lines that agree on a band of their
-signatures are candidates; each is held against a few others of its bands by exact Jaccard
-similarity, and what is similar enough is joined into components.
+signatures are candidates, and what is similar enough by exact Jaccard similarity is joined
+into components.  Each line is first held against a few others of its bands; a second search
+finds the similar lines of a band that are still in different components.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType
 
@@ -88,15 +89,67 @@ def _likeness(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([jaccard(x, y) for x, y in zip(a, b)], dtype=float)
 
 
-def similar_lines(signed: DataFrame, lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Links ``(a, b)`` between the ids of similar lines.
+@F.pandas_udf(ArrayType(LongType()))
+def _shingles(lines: pd.Series) -> pd.Series:
+    """The different shingles of each line, as numbers."""
+    return pd.Series([np.unique(_shingle_hashes(x)[:max(1, len(x) - SHINGLE + 1)]).view(np.int64) for x in lines])
+
+
+def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Those of ``pairs(a, b)`` whose lines in ``texts(id, line)`` are similar."""
+    return (pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
+            .where(_likeness("line_a", "line_b") >= similarity).select("a", "b"))
+
+
+def _open_pairs(keys: DataFrame, placed: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``(a, b)`` of lines that share a key and may be similar, but are in different
+    components of ``placed(id, component)``.
+
+    With the shingles of every line in one order, two similar lines have one in common among
+    their first: a ninth of the shorter line's and a fifth of the longer one's at similarity
+    0.8.  The rarest come first, so lines that share only a template seldom meet.  Of two
+    components at least one isn't that of the key's leader, so only lines outside it search.
+    """
+    members = keys.join(placed, "id")
+    mixed = (members.groupBy("key").agg(F.min_by("component", F.xxhash64("key", "id")).alias("main"), F.count("*").alias("n"),
+                                        F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("n > 2 and low < high").select("key", "main"))
+    members = staged(members.join(mixed, "key").select("key", "id", "component", (F.col("component") != F.col("main")).alias("seeks")),
+                     "mixed-keys")
+    shingles = staged(texts.join(members.select("id").distinct(), "id", "left_semi").select("id", _shingles("line").alias("all"))
+                      .select("id", F.size("all").alias("size"), F.explode("all").alias("shingle")), "shingles")
+    ranked = (shingles.join(shingles.groupBy("shingle").agg(F.count("*").alias("n")), "shingle")
+              .withColumn("at", F.row_number().over(Window.partitionBy("id").orderBy("n", "shingle")) - 1))
+
+    def reaches(share: float):
+        """Whether ``share`` of the line's shingles are left from this one on."""
+        return F.col("size") - F.col("at") >= F.col("size") * share - 1e-6
+
+    both = 2 * similarity / (1 + similarity)
+    first = ranked.where(reaches(similarity)).where("n > 1").withColumn("early", reaches(both))
+    marked = staged(members.join(first.drop("n"), "id"), "first-shingles")
+
+    def met(shorter: DataFrame, longer: DataFrame) -> DataFrame:
+        a, b = shorter.where("early").alias("a"), longer.alias("b")
+        left = F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
+        return (a.join(b, ["key", "shingle"]).where("a.component <> b.component and a.size <= b.size")
+                .where(left >= (F.col("a.size") + F.col("b.size")) * (both / 2) - 1e-6)
+                .select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")))
+
+    seeking = marked.where("seeks")
+    return staged(met(seeking, marked).union(met(marked, seeking)).distinct(), "open-pairs")
+
+
+def similar_groups(signed: DataFrame, lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """``id`` and ``component`` of the lines that share a key with another one.
 
     ``signed(id, place, keys)`` has one row per different line: where it first occurs and its
     band keys.  Texts are read from ``lines(id, place, line)``, for candidates only.
 
-    In each band every line is compared with one leader of those that share its key.  The
-    leader is drawn anew per band, so a line meets up to ``BANDS`` others, and the number
-    of comparisons is in proportion to the lines even when very many are alike.
+    In each band every line is compared with one leader of those that share its key, which
+    joins most similar lines in a number of comparisons in proportion to the lines, even when
+    very many are alike.  What the leaders leave apart is then searched for similar pairs, so
+    all similar lines that share a key end in one component.
     """
     keys = signed.select("id", F.explode("keys").alias("key"))
     leaders = (keys.groupBy("key").agg(F.min(F.struct(F.xxhash64("key", "id"), "id"))["id"].alias("a"), F.count("*").alias("n"))
@@ -106,9 +159,14 @@ def similar_lines(signed: DataFrame, lines: DataFrame, similarity: float = SIMIL
     places = staged(signed.select("id", "place").join(needed, "id", "left_semi"), "candidate-places")
     texts = staged(lines.join(places, ["id", "place"], "left_semi").dropDuplicates(["id"])
                    .select("id", F.col("line").cast("binary").alias("line")), "candidates")
-    compared = (pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
-                .where(_likeness("line_a", "line_b") >= similarity))
-    return compared.select("a", "b")
+    groups = connected_components(_similar(pairs, texts, similarity))
+    placed = staged(places.select("id").join(groups.withColumnRenamed("node", "id"), "id", "left")
+                    .withColumn("component", F.coalesce("component", "id")), "led-groups")
+    found = _similar(_open_pairs(keys, placed, texts, similarity), texts, similarity)
+    links = found.join(placed.toDF("a", "to_a"), "a").join(placed.toDF("b", "to_b"), "b")
+    merged = connected_components(links.select(F.col("to_a").alias("a"), F.col("to_b").alias("b")))
+    return (placed.join(merged.toDF("component", "whole"), "component", "left")
+            .select("id", F.coalesce("whole", "component").alias("component")))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -121,8 +179,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     places = staged(lines.select("id", "place", _sign(F.col("line").cast("binary")).alias("keys")), "signed-lines")
     first = staged(places.groupBy("id").agg(F.min(F.struct("place", "keys")).alias("first")).select("id", "first.*"),
                    "first-places")
-    groups = connected_components(similar_lines(first, lines.select("id", "place", "line")))
-    placed = first.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn(
+    groups = similar_groups(first, lines.select("id", "place", "line"))
+    placed = first.join(groups, "id", "left").withColumn(
         "component", F.coalesce("component", "id"))
     keep = placed.groupBy("component").agg(F.min("place").alias("keep"))
     kept = placed.join(keep, "component").select("id", "keep")

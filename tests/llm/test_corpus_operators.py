@@ -90,6 +90,22 @@ def test_similar_lines_keep_their_first(spark):
     assert kept == {1: "own line one\n" + line + "!", 2: None, 3: "own line three\n\n", 4: "", 5: ""}
 
 
+def test_similar_lines_of_one_template_are_all_found(spark):
+    rng = np.random.default_rng(3)
+    template = "the stones, the wind and the water over seven hills; its number is "
+    lines = []
+    for _ in range(400):
+        own = "".join(rng.choice(list("abcdefghijklmnop"), 9))
+        lines += [template + own + " a", template + own + " b"]
+    assert line_dedup.jaccard(lines[0].encode(), lines[1].encode()) >= 0.8
+    assert line_dedup.jaccard(lines[0].encode(), lines[2].encode()) < 0.8
+    keys = line_dedup.band_keys([x.encode() for x in lines])
+    meet = [i for i in range(0, len(lines), 2) if (keys[i] == keys[i + 1]).any()]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string").coalesce(1)
+    gone = {r.doc_id for r in line_dedup.repeated_lines(docs).collect()}
+    assert len(meet) > 380 and gone >= {i + 1 for i in meet} and not any(i % 2 == 0 for i in gone)
+
+
 def test_fingerprints_estimate_shared_shingles(spark):
     a, b = " ".join(f"w{i}" for i in range(3000)), " ".join(f"w{i}" for i in range(1500, 4500))
     row = spark.createDataFrame([(a, b, None)], "a string, b string, c string")
