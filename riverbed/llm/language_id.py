@@ -97,10 +97,12 @@ def fit(docs: DataFrame) -> LanguageModel | None:
     def features(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: some_subwords(t, SUBWORDS_PER_DOCUMENT).tobytes())
 
-    known = docs.where("lang is not null and text is not null").select("doc_id", "lang", "text")
+    # Rows without an id are drawn by their text, or all of them would be drawn alike.
+    known = docs.where("lang is not null and text is not null").select(
+        F.coalesce("doc_id", F.xxhash64("text")).alias("doc_id"), "lang", "text")
     rows = (even_sample(known, "lang", DOCUMENTS_PER_LANGUAGE)
-            .select("doc_id", "lang", features(F.col("text").cast("binary")).alias("ids")).collect())
-    rows.sort(key=lambda r: (r["doc_id"], r["lang"], r["ids"]))
+            .select("lang", features(F.col("text").cast("binary")).alias("ids")).collect())
+    rows.sort(key=lambda r: (r["lang"], r["ids"]))
     return train([np.frombuffer(r["ids"], np.uint16) for r in rows], [r["lang"] for r in rows]) if rows else None
 
 

@@ -74,14 +74,19 @@ def close_pairs(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
 
 
 def near_groups(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
-    """``fingerprint`` and ``component_id`` of rows with a ``doc_id`` and a ``fingerprint``:
-    the smallest id that can be reached over links of at most ``distance`` bits."""
+    """``fingerprint``, ``component`` and ``component_id`` of rows with a ``doc_id`` and a
+    ``fingerprint``.
+
+    Those linked by at most ``distance`` bits have the same ``component``, one of their
+    fingerprints.  ``component_id`` is the smallest id among them: null when none has an id, and
+    not unique when ids repeat.
+    """
     first = staged(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "fingerprints")
     groups = connected_components(close_pairs(first.select("fingerprint"), distance))
     placed = first.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
         "component", F.coalesce("component", "fingerprint"))
     lowest = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return placed.join(lowest, "component").select("fingerprint", "component_id")
+    return placed.join(lowest, "component").select("fingerprint", "component", "component_id")
 
 
 def drop_near_copies(docs: DataFrame, width: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
@@ -93,7 +98,7 @@ def drop_near_copies(docs: DataFrame, width: int = SHINGLE_WORDS, distance: int
                   .drop("text").withColumn("id", F.monotonically_increasing_id()), "fingerprinted")
     groups = near_groups(rows, distance)
     placed = rows.select("fingerprint", "doc_id", "id").join(groups, "fingerprint")
-    keep = (placed.groupBy("component_id", F.col("component_id").isNull())
+    keep = (placed.groupBy("component")
             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "id"))["id"].alias("id")).select("id"))
     return rows.join(keep, "id", "left_semi").select("row.*")
 

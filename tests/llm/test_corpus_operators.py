@@ -53,6 +53,17 @@ def test_near_copies_equal_all_pairs(spark, texts, folder):
     assert found == {i: (p, c) for i, (p, c) in enumerate(zip(prints, component))}
 
 
+def test_missing_and_repeated_ids_lose_no_document(spark):
+    rng = np.random.default_rng(8)
+    words = {"en": ["river", "stone", "the", "wind", "seven", "hills"], "de": ["Fluss", "Stein", "der", "Wind", "sieben", "Berge"]}
+    ids = [None] * 6 + [7] * 4 + list(range(20, 30))
+    rows = [(d, " ".join(rng.choice(words[lang], 60)), lang) for d in ids for lang in words]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    want = sorted(text for _, text, _ in rows)
+    assert sorted(r.text for r in language_id.drop_unidentified(docs).collect()) == want
+    assert sorted(r.text for r in simhash.drop_near_copies(docs.union(docs)).collect()) == want
+
+
 def test_mix_meets_targets_in_whole_documents(spark, texts, folder):
     rows = mixing.source_mix(spark, folder).collect()
     assert {r.doc_id: r["size"] for r in rows} == {i: len((t or "").encode().split()) for i, t in enumerate(texts)}
