@@ -52,9 +52,10 @@ def band_keys(lines: list[bytes]) -> np.ndarray:
         part = lines[at:end]
         starts = np.cumsum([0] + [len(x) for x in part[:-1]])
         counts = np.array([max(1, len(x) - SHINGLE + 1) for x in part])
-        hashes = _shingle_hashes(b"".join(part))
-        # Between the shingles of one line and the next lie those that cross the line's end.
-        edges = np.ravel(np.column_stack([starts, starts + counts]))[:-1]
+        # Between the shingles of one line and the next lie those that cross the line's end.  The
+        # number added at the end is only there for the last edge to point at.
+        hashes = np.append(_shingle_hashes(b"".join(part)), np.uint64(0))
+        edges = np.ravel(np.column_stack([starts, starts + counts]))
         for band in range(BANDS):
             key = np.full(len(part), band, np.uint64)
             for multiplier in _MULTIPLIERS[band * ROWS:(band + 1) * ROWS]:

@@ -101,6 +101,11 @@ def test_similar_lines_keep_their_first(spark):
     assert kept == {1: "own line one\n" + line + "!", 2: None, 3: "own line three\n\n", 4: "", 5: ""}
 
 
+def test_a_line_is_signed_alike_wherever_it_stands():
+    lines = [b"a line about rivers and their stones", b"another one, about the wind", b"x"]
+    assert (line_dedup.band_keys(lines)[:2] == line_dedup.band_keys(lines[1::-1])[::-1]).all()
+
+
 def test_similar_lines_of_one_template_are_all_found(spark):
     rng = np.random.default_rng(3)
     template = "the stones, the wind and the water over seven hills; its number is "
