@@ -72,9 +72,10 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from summed()
 
 
-def _distances(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+def _distances(key: tuple, cells: pa.Table) -> pa.Table:
     """Sum of frequency differences between the sources of two blocks, over one block of terms."""
-    lang, _, low, high = key
+    lang, _, low, high = (k.as_py() for k in key)
+    rows = cells.to_pandas()
     source, names = pd.factorize(rows["source"], sort=True)
     first = rows.assign(code=source).drop_duplicates("code").set_index("code").sort_index()
     listed = rows["frequency"].notna().to_numpy()
@@ -83,9 +84,10 @@ def _distances(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     frequency[source[listed], term] = rows["frequency"][listed].to_numpy(np.int64)
     block = first["block"].to_numpy()
     pairs = [(a, b) for a in np.flatnonzero(block == low) for b in np.flatnonzero(block == high) if low < high or a < b]
-    names = names.to_numpy(object)
-    return pd.DataFrame({"lang": lang, "source": [names[a] for a, _ in pairs], "item": [names[b] for _, b in pairs],
-                         "value": [int(np.abs(frequency[a] - frequency[b]).sum()) for a, b in pairs]})
+    return pa.table([pa.array([lang] * len(pairs), pa.string()), pa.array([names[a] for a, _ in pairs], pa.string()),
+                     pa.array([names[b] for _, b in pairs], pa.string()),
+                     pa.array([np.abs(frequency[a] - frequency[b]).sum() for a, b in pairs], pa.int64())],
+                    names=["lang", "source", "item", "value"])
 
 
 def source_differences(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, smoothing: int = SMOOTHING,
@@ -144,7 +146,7 @@ def source_differences(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, smoo
     apart = (facing.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
              .select("lang", "term_block", "low", "high", "source", "block", "unseen", "term", "frequency")
              .groupBy("lang", "term_block", "low", "high")
-             .applyInPandas(_distances, "lang string, source string, item string, value long")
+             .applyInArrow(_distances, "lang string, source string, item string, value long")
              .groupBy("lang", "source", "item").agg(F.sum("value").alias("value")))
     both = F.explode(F.array(F.struct("source", "item"), F.struct(F.col("item").alias("source"), F.col("source").alias("item"))))
     pairs = (apart.select("lang", "value", both.alias("pair"))
