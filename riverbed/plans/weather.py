@@ -15,7 +15,7 @@ from riverbed.operators.star import (build_star, load_star, read_star,
                                      star_store)
 from riverbed.session import work_dir
 from riverbed.sources.documents import ddl, infer_json_schema
-from riverbed.sources.tables import read_table, stage, staged
+from riverbed.sources.tables import discard, read_table, stage, staged
 
 DEFAULT_CUTOFF = "2025-04-01 00:00:00"
 
@@ -202,21 +202,16 @@ def star_sizes_by_day(docs: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def weather_batch_star_load(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                            load_ts: _dt.datetime | None = None, version: int | None = None) -> DataFrame:
+                            load_ts: _dt.datetime | None = None) -> DataFrame:
     """The whole batch job: parse every landed payload with the declared schema, skip
     malformed and error responses, enrich, then merge into the four star tables stored
-    under ``out_dir``.  Returns the fact table.  By default the batch becomes the version after
-    the newest committed one, so what earlier runs loaded stays; loading the same input
-    again changes nothing.  Naming a ``version`` rewrites that one."""
-    root = out_dir or work_dir(spark, "weather_star")
-    store = star_store(spark, root)
-    if version is None:
-        newest = store.latest()
-        version = 0 if newest is None else newest + 1
-    stage = f"{root}/_stage/v={version}"
-    _rows(spark, data_dir).write.mode("overwrite").parquet(stage)
-    load_star(store, version, spark.read.parquet(stage), load_ts or _now())
-    return read_star(store)["fact"].select(*W.FACT_COLUMNS)
+    under ``out_dir``.  Returns the fact table.  What earlier runs loaded stays; loading the
+    same input again changes nothing."""
+    store = star_store(spark, out_dir or work_dir(spark, "weather_star"))
+    rows = staged(_rows(spark, data_dir), "star-rows")
+    load_star(store, rows, load_ts or _now())
+    discard(rows)
+    return read_star(store)["fact"]
 
 
 def weather_star_view(spark: SparkSession, data_dir: str, country: str | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from riverbed.operators.star import build_star, load_star, read_star, star_store
@@ -25,14 +26,14 @@ def test_star_load_is_idempotent_and_day_replay_matches_a_merge_fold(spark, sf00
     days = sorted(r[0] for r in docs.select(F.to_date("landed_at")).distinct().collect())
     store = star_store(spark, work_dir(spark, "star_fold"))
     sizes = []
-    for version, day in enumerate(days):
-        load_star(store, version, rows.where(F.to_date("landed_at") == day), None)
-        star = read_star(store, version)
+    for day in days:
+        load_star(store, rows.where(F.to_date("landed_at") == day), None)
+        star = read_star(store)
         hist = star["history"]
         sizes.append((day, star["fact"].count(), hist.count(), hist.where("is_latest = 1").count(),
                       star["country"].count(), star["weather"].count()))
     before = _tables(read_star(store))
-    load_star(store, len(days), rows, None)
+    load_star(store, rows, None)
     after = _tables(read_star(store))
     assert before == after
     analytic = weather.star_sizes_by_day(docs, rows).orderBy("load_date").collect()
@@ -122,8 +123,6 @@ def test_per_hospital_counts_equal_the_pairwise_join(spark, sf001):
 
 
 def test_interrupted_validation_resumes_with_pending_tables(spark, sf001, tmp_path):
-    import pytest
-
     control = spark.createDataFrame(
         [("a", "readings", "PROD", "DEV", None, None, "Y", 1), ("b", "readings", "PROD", "DEV", None, None, "Y", 1)],
         "schema_name string, table_name string, source_system string, target_system string, "
@@ -160,9 +159,12 @@ def test_later_landings_and_reruns_keep_what_was_loaded(spark, sf001, tmp_path):
 
     load(0)
     both = load(1)
-    whole = build_star(spark, weather._rows(spark, sf001), None)
-    assert len(both["history"]) == whole["history"].count()
-    assert load(1) == both
+    whole = build_star(spark, weather._rows(spark, sf001), None)["history"]
+    # Any reader of Parquet finds the history as it is, and loading again leaves it so.
+    stored = spark.read.parquet(f"{out}/history").select(*whole.columns)
+    assert sorted(map(tuple, stored.collect()), key=str) == sorted(map(tuple, whole.collect()), key=str) == both["history"]
+    files = len(stored.inputFiles())
+    assert load(1) == both and len(spark.read.parquet(f"{out}/history").inputFiles()) == files
 
 
 def test_archive_outputs_of_several_tables_share_a_folder(spark, sf001, tmp_path):
@@ -172,3 +174,34 @@ def test_archive_outputs_of_several_tables_share_a_folder(spark, sf001, tmp_path
     for output in ("profiles", "comparison", "samples"):
         tables = spark.read.parquet(f"{tmp_path}/{output}").select("table").distinct().collect()
         assert {r["table"] for r in tables} == {"one", "two"}
+
+
+def test_a_load_that_breaks_off_is_finished_or_undone(spark, tmp_path, monkeypatch):
+    from pyspark.sql import types as T
+
+    from riverbed.sources.merged import MergedTables
+
+    schema = T.StructType([T.StructField("n", T.IntegerType())])
+    store = MergedTables(spark, str(tmp_path), {"a": schema, "b": schema})
+
+    def load(n):
+        store.replace({name: spark.createDataFrame([(n, "x"), (n, "y")], "n int, part string") for name in "ab"})
+
+    def stored():
+        return [sorted(r.n for r in MergedTables(spark, str(tmp_path), store.schemas).read(name).collect()) for name in "ab"]
+
+    def broken(*_):
+        raise RuntimeError("executor lost")  # made-up failure for the test
+
+    load(1)
+    with monkeypatch.context() as m:
+        m.setattr(store, "_mark", broken)  # Nothing is complete yet: the load never was.
+        with pytest.raises(RuntimeError):
+            load(2)
+    assert stored() == [[1, 1], [1, 1]]
+    with monkeypatch.context() as m:
+        m.setattr(store, "_publish", broken)
+        with pytest.raises(RuntimeError):
+            load(3)
+    assert stored() == [[3, 3], [3, 3]]
+    assert sorted(r.n for r in store.read("a", ["x"]).collect()) == [3]

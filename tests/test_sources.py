@@ -151,7 +151,14 @@ def test_xml_stream_restarts_and_the_earliest_document_wins(spark, tmp_path):
         files = stream_xml_docs(spark, str(landing), max_files=1).withColumn("doc_id", number).withColumn(
             "modification_time", F.timestamp_seconds(number).cast("timestamp_ntz"))
         J.run_xml_stream(files, out, str(tmp_path / "ckpt")).awaitTermination()
+    # A second stream with a checkpoint of its own adds to the same tables.
+    (tmp_path / "other").mkdir()
+    (tmp_path / "other" / "9.xml").write_text(_procedure_file("Done").replace('ID="1"', 'ID="2"'))
+    more = stream_xml_docs(spark, str(tmp_path / "other")).withColumn("doc_id", F.lit(9).cast("long"))
+    J.run_xml_stream(more, out, str(tmp_path / "other-ckpt")).awaitTermination()
     records = J.clinical_records(spark, out, files.schema["doc_id"].dataType).read()
+    assert [(r.pid, r.status) for r in J.stored_procedures(records.where("pid = 2")).collect()] == [(2, "Done")]
+    records = records.where("pid = 1 or pid is null")
     assert [(r.pid, r.name, r.status) for r in J.stored_procedures(records).collect()] == [(1, "MRI", "Planned")]
     assert [r.text for r in records.where("kind = 'malformed'").collect()] == ["<document>"]
 
