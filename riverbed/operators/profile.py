@@ -110,6 +110,20 @@ def missing_counts(df: DataFrame, exclude: Sequence[str] = (), tokens: Sequence[
     return out.select("column_name", "null_count", "sentinel_count")
 
 
+def without_markers(df: DataFrame, tokens: Sequence[str] = SENTINELS) -> DataFrame:
+    """The table with null in place of every value that stands for a missing one, as
+    ``missing_counts`` counts them."""
+    cols = []
+    for f in df.schema.fields:
+        c = F.col(f.name)
+        if isinstance(f.dataType, (T.FloatType, T.DoubleType)):
+            c = F.when(~F.isnan(c), c)
+        elif isinstance(f.dataType, T.StringType):
+            c = F.when((c != "") & ~F.upper(c).isin(list(tokens)), c)
+        cols.append(c.alias(f.name))
+    return df.select(*cols)
+
+
 def numeric_profile(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
     """Every statistic as a number: min and max as double for numeric columns (NaN above
     all numbers), null for other types and all-null columns."""

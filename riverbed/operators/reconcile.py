@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riverbed.functions.render import render_stat
+
 SIDE = "_side"
 
 
@@ -159,3 +161,82 @@ def side_by_side(src: DataFrame, arc: DataFrame, statistics: Sequence[str] = STA
     for st in statistics:
         cols += ["src_" + st, "arc_" + st]
     return j.orderBy("column_position").select(*cols, match.alias("all_match"))
+
+
+# ---------------------------------------------------------------- ranges and cells
+
+def _row_hash(df: DataFrame, columns: Sequence[str], seed: int) -> Column:
+    """A number for each row such that equal rows have equal ones.  Nulls count (a hash alone skips
+    them), and so does the column that a value is in; -0.0 is 0.0."""
+    parts = [F.lit(seed)]
+    for c in columns:
+        value = F.col(c)
+        if isinstance(df.schema[c].dataType, (T.FloatType, T.DoubleType)):
+            value = F.when(value == 0, F.lit(0.0)).otherwise(value)
+        parts += [value.isNull(), value]
+    return F.xxhash64(*parts).cast("decimal(38,0)")
+
+
+def drift_ranges(left: DataFrame, right: DataFrame, key: str, width: int = 100) -> DataFrame:
+    """The ranges of ``width`` keys in which two copies don't hold the same rows equally often:
+    ``range_no, left_rows, right_rows, first_id, last_id``, the last two being the ends of what differs.
+
+    Each side is reduced to a row count and two checksums per range, which don't depend on the
+    order of rows.  Only the rows of ranges that differ are shuffled and compared.
+    """
+    left, right = align(left, right)
+    number = F.expr(f"({key} - pmod({key}, {width}L)) div {width}L").alias("range_no")
+
+    def sums(df: DataFrame, side: int) -> DataFrame:
+        return df.groupBy(number).agg(F.count("*").alias("n"), *[
+            F.sum(_row_hash(df, sorted(df.columns), seed)).alias(f"sum{seed}") for seed in (1, 2)]).withColumn(SIDE, F.lit(side))
+
+    def of(side: int, column: str) -> Column:
+        return F.max(F.when(F.col(SIDE) == side, F.col(column)))
+
+    both = sums(left, 0).unionByName(sums(right, 1)).groupBy("range_no").agg(
+        F.coalesce(of(0, "n"), F.lit(0)).alias("left_rows"), F.coalesce(of(1, "n"), F.lit(0)).alias("right_rows"),
+        (of(0, "sum1").eqNullSafe(of(1, "sum1")) & of(0, "sum2").eqNullSafe(of(1, "sum2"))).alias("same"))
+    apart = both.where((F.col("left_rows") != F.col("right_rows")) | ~F.col("same")).drop("same")
+
+    def suspects(df: DataFrame) -> DataFrame:
+        return df.withColumn("range_no", number).join(apart.select("range_no"), "range_no", "left_semi")
+
+    ends = (presence(suspects(left), suspects(right)).where("_l <> _r").groupBy("range_no")
+            .agg(F.min(key).alias("first_id"), F.max(key).alias("last_id")))
+    return apart.join(ends, "range_no")
+
+
+def _matched(left: DataFrame, right: DataFrame, key: str, how: str) -> tuple[DataFrame, list[str]]:
+    left, right = align(left, right)
+    sides = [df.select(F.col(key).alias(f"{name}_key"), F.struct(*df.columns).alias(name)) for df, name in ((left, "src"), (right, "arc"))]
+    return sides[0].join(sides[1], F.col("src_key") == F.col("arc_key"), how), [c for c in left.columns if c != key]
+
+
+def row_agreement(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """The rows of ``left`` with ``missing`` (``right`` lacks the key) and ``differing`` (it has another value
+    in some column)."""
+    both, columns = _matched(left, right, key, "left")
+    missing = F.col("arc_key").isNull()
+    same = F.lit(True)
+    for c in columns:
+        same = same & F.col(f"src.{c}").eqNullSafe(F.col(f"arc.{c}"))
+    return both.select("src.*", missing.alias("missing"), (~missing & ~same).alias("differing"))
+
+
+def cell_differences(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """One row per matched key and column whose values differ: ``key, column_name, src_value, arc_value``,
+    the values as text.  A key on one side only gives one row, for the key itself."""
+    types = {f.name: f.dataType for f in left.schema.fields}
+    both, columns = _matched(left, right, key, "full_outer")
+
+    def text(column: str) -> Column:
+        return F.col(column) if isinstance(types[column.split(".")[1]], T.StringType) else render_stat(
+            F.col(column), types[column.split(".")[1]])
+
+    matched = F.col("src_key").isNotNull() & F.col("arc_key").isNotNull()
+    cells = [F.when(~F.col(f"src.{c}").eqNullSafe(F.col(f"arc.{c}")) & matched, F.struct(
+        F.lit(c).alias("column_name"), text(f"src.{c}").alias("src_value"), text(f"arc.{c}").alias("arc_value"))) for c in columns]
+    alone = F.when(~matched, F.struct(F.lit(key).alias("column_name"), F.col("src_key").cast("string").alias("src_value"),
+                                      F.col("arc_key").cast("string").alias("arc_value")))
+    return both.select(F.coalesce("src_key", "arc_key").alias(key), F.inline(F.array_compact(F.array(alone, *cells))))

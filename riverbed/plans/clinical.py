@@ -122,14 +122,24 @@ def _seed_lines(spark, data_dir, marker: str) -> DataFrame:
     return seed.where(F.col("file_name").contains(marker))
 
 
+def procedure_seed_rows(lines: DataFrame) -> DataFrame:
+    """Procedure seed lines read by position and typed."""
+    return csv_lines_to_rows(lines, 4).select(
+        "file_name", "line_no", F.trim("c0").try_cast("long").alias("pid"), F.col("c1").alias("name"),
+        F.try_to_date(F.col("c2"), "yyyy-MM-dd").alias("proc_date"), F.col("c3").alias("status"))
+
+
+def address_seed_rows(lines: DataFrame) -> DataFrame:
+    """Address seed lines read by position and typed; ``pid`` is null where unreadable."""
+    return csv_lines_to_rows(lines, 7).select(
+        "file_name", "line_no", F.trim("c0").try_cast("long").alias("pid"),
+        *[F.col(f"c{i + 1}").alias(n) for i, n in enumerate(ADDRESS_COLUMNS[1:])])
+
+
 def load_procedure_seed(spark: SparkSession, lines: DataFrame, target: str) -> tuple[DataFrame, int]:
     """Parse procedure seed lines by position and append them to the typed procedure
     table at ``target``; returns the typed rows and the number appended."""
-    rows = csv_lines_to_rows(lines, 4)
-    typed = rows.select("file_name", "line_no", F.trim("c0").try_cast("long").alias("pid"),
-                        F.col("c1").alias("name"),
-                        F.try_to_date(F.col("c2"), "yyyy-MM-dd").alias("proc_date"),
-                        F.col("c3").alias("status"))
+    typed = procedure_seed_rows(lines)
     accepted, _ = append_typed(spark, typed, target, PROCEDURE_TABLE, keep=("file_name", "line_no"))
     return typed, accepted.count()
 
@@ -146,9 +156,7 @@ def load_address_seed(spark: SparkSession, lines: DataFrame, target: str,
     """Parse address seed lines by position, write lines without a readable pid to
     ``rejects`` and append the rest to the typed address table; returns the accepted
     rows and the number rejected."""
-    rows = csv_lines_to_rows(lines, 7)
-    typed = rows.select("file_name", "line_no", F.trim("c0").try_cast("long").alias("pid"),
-                        *[F.col(f"c{i + 1}").alias(n) for i, n in enumerate(ADDRESS_COLUMNS[1:])])
+    typed = staged(address_seed_rows(lines), "address-seed")
     typed.where(F.col("pid").isNull()).write.mode("append").parquet(rejects)
     accepted, rejected = append_typed(spark, typed, target, ADDRESS_TABLE, not_null=("pid",),
                                       keep=("file_name", "line_no"))
