@@ -8,7 +8,9 @@ the same plan serves batch and streaming.
 from __future__ import annotations
 
 import json
+import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -102,32 +104,80 @@ def parse_json_payload(df: DataFrame, payload: str = "payload", schema: T.Struct
     """Parse a JSON text column with a declared schema into struct ``out`` and flag
     ``parsed``: the text is one valid JSON object.
 
-    A type mismatch in one field only nulls that field.
+    A type mismatch in one field only nulls that field.  The text is parsed once, as a member of
+    an outer object, which shows whether anything else stands beside it.
     """
-    valid = F.coalesce(is_json_object(F.col(payload)), F.lit(False))
-    df = parse_once(df, F.struct(F.from_json(F.col(payload), schema, _JSON_OPTIONS).alias("value"),
-                                 valid.alias("valid")), "_parse")
-    return df.select("*", F.when(F.col("_parse.valid"), F.col("_parse.value")).alias(out),
-                     F.col("_parse.valid").alias("parsed")).drop("_parse")
+    outer = F.concat(F.lit('{"only":'), F.col(payload), F.lit(f',"{_AFTER}":{{}}}}'))
+    members = F.from_json(outer, T.MapType(S, schema), _JSON_OPTIONS)
+    parsed, value = parse_once(df, members, "_parse"), F.get(F.map_values("_parse"), 0)
+    valid = (F.map_keys("_parse") == F.array(F.lit("only"), F.lit(_AFTER))) & value.isNotNull()
+    return parsed.select(*df.columns, F.when(valid, value).alias(out), F.coalesce(valid, F.lit(False)).alias("parsed"))
 
 
 def infer_json_schema(docs: DataFrame, payload: str = "payload") -> tuple[T.StructType, int]:
     """One schema for all texts that are a JSON object, and how many those are.
 
-    It is found in one distributed aggregation.  Fields that only ever hold null become
-    strings.  Pass the schema, or its DDL text (``ddl``), to a file stream.
+    It is found in one distributed aggregation and holds later documents of the same kind: a
+    field is a bigint only if all its numbers are written as whole ones, else a double; fields
+    whose values are of several kinds, or all null, are strings.  Of a repeated key the last
+    counts.  Pass the schema, or its DDL text (``ddl``), to a file stream.
     """
-    objects = docs.where(is_json_object(F.col(payload))).select(F.parse_json(payload).alias("v"))
-    found, documents = objects.agg(F.schema_of_variant_agg("v"), F.count("*")).first()
+    conf, repeated = docs.sparkSession.conf, "spark.sql.variant.allowDuplicateKeys"
+    before = conf.get(repeated, None)
+    conf.set(repeated, "true")
+    try:  # The setting is read when the expression is analysed.
+        objects = docs.where(is_json_object(F.col(payload))).select(F.parse_json(payload).alias("v"))
+        found, documents = objects.agg(F.schema_of_variant_agg("v"), F.count("*")).first()
+    finally:
+        conf.unset(repeated) if before is None else conf.set(repeated, before)
     if not documents:
         return T.StructType([]), 0
     # Names in back quotes stay as they are; between them, type names become Spark's own.
     parts = found.split("`")
-    parts[::2] = [p.replace("OBJECT<", "STRUCT<").replace("VOID", "STRING").replace("VARIANT", "STRING")
-                  for p in parts[::2]]
+    parts[::2] = [re.sub(r"DECIMAL\(\d+, ?\d+\)", "DOUBLE", p).replace("OBJECT<", "STRUCT<").replace("VOID", "STRING")
+                  .replace("VARIANT", "STRING") for p in parts[::2]]
     return T.DataType.fromDDL("`".join(parts)), documents
 
 
+def frozen_schema(docs: DataFrame, path: str, payload: str = "payload") -> T.StructType:
+    """The schema stored at ``path``; if there is none yet, it is inferred over ``docs`` and stored, so
+    that every later stream reads by the same one."""
+    spark = docs.sparkSession
+    try:
+        text = "".join(r.value for r in spark.read.text(path, wholetext=True).collect())
+    except AnalysisException:
+        text = infer_json_schema(docs, payload)[0].json()
+        spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(path)
+    return T.StructType.fromJson(json.loads(text))
+
+
+_KINDS = {T.LongType: "bigint", T.DoubleType: "double", T.BooleanType: "boolean", T.StringType: "string", T.ArrayType: "array"}
+
+
+def leaf_fields(schema: T.StructType, above: str = "") -> list[tuple[str, str]]:
+    """Path and kind of every field that isn't an object, in the order of the schema."""
+    out = []
+    for f in schema.fields:
+        if isinstance(f.dataType, T.StructType):
+            out += leaf_fields(f.dataType, f"{above}{f.name}.")
+        else:
+            out.append((above + f.name, _KINDS[type(f.dataType)]))
+    return out
+
+
+def flat_leaves(df: DataFrame, column: str) -> DataFrame:
+    """The fields that ``leaf_fields`` lists, as columns ``f0``, ``f1`` and so on.  Objects are opened level by
+    level and by place, so names may hold dots or differ in case only."""
+    df = df.select(column)
+    while True:
+        names = [f"f{i}" for i in range(len(df.columns))]
+        df = df.toDF(*names)
+        nested = [isinstance(f.dataType, T.StructType) for f in df.schema.fields]
+        if not any(nested):
+            return df
+        df = df.select(*[f"{n}.*" if opened else n for n, opened in zip(names, nested)])
+
+
 def ddl(spark: SparkSession, schema: T.StructType) -> str:
     """The schema as text that Spark's readers take."""
     return spark._jvm.org.apache.spark.sql.types.DataType.fromJson(schema.json()).toDDL()
