@@ -1,4 +1,4 @@
-"""Mixing sources to target weights, in whole documents.
+"""Mixing sources to target weights.
 
 Every document gets a hash-random key.  Within its source, documents are sorted by key
 and their word counts summed up; a source's budget is spent from the first document on,
@@ -55,31 +55,43 @@ def targets(sources: DataFrame, max_epochs: int = MAX_EPOCHS) -> DataFrame:
 
 
 def mix(sized: DataFrame, key: Column, weigh=cyclic_weights) -> DataFrame:
-    """Add ``source_size``, ``target`` and ``epochs`` to rows with a ``source`` and a ``size``.
+    """Add ``source_size``, ``target`` and ``taken`` to rows with a ``source`` and a ``size``.
 
-    ``epochs`` says how often the mix takes the document.  The document at which a budget
-    runs out is taken if at least half of it fits, so a source ends within half a document
-    of its target.  The same rows and keys give the same mix.
+    ``taken`` is the number of words that the mix takes of the document, repeats counted.  Of the
+    document at which its source's budget runs out, only as many are taken as are left, so a source
+    ends within one word of its target.  The same rows and keys give the same mix.
     """
     sources = staged(weigh(sized.groupBy("source").agg(F.sum("size").alias("source_size"))), "sources")
     sources = targets(sources).select(F.struct("source").alias("_source"), "source_size", "target")
     placed = sum_before(sized.withColumn("_source", F.struct("source")), "_source", key,
                         F.col("size"), "_before").join(sources, "_source")
-    rounds = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    left = F.col("target") - rounds * F.col("source_size")
-    last = ((F.col("size") > 0) & (F.col("_before") + F.col("size") / 2 <= left)).cast("long")
-    return placed.withColumn("epochs", F.least(rounds + last, F.lit(MAX_EPOCHS))).drop("_source", "_before")
+    budget = F.floor("target")
+    rounds = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0)
+    left = budget - rounds * F.col("source_size") - F.col("_before")
+    last = F.greatest(F.lit(0), F.least(left, F.col("size")))
+    return placed.withColumn("taken", (rounds * F.col("size") + last).cast("long")).drop("_source", "_before")
+
+
+def first_words(text: Column, number: Column) -> Column:
+    """The text up to the end of its so-manieth word, as it stands."""
+    pieces = F.split(text, r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
+    return F.array_join(F.slice(pieces, F.lit(1), number.cast("int")), "")
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The documents that the mix takes, each as often as it is taken; columns unchanged.
+    """The documents that the mix takes, each as often as it is taken; columns unchanged, but that the
+    document at which a source's budget runs out ends there.
 
     Size is the number of words.  A source without words gives nothing.
     """
     rows = staged(docs.select(F.struct("*").alias("row"), "source", word_count("text").alias("size"),
                               F.xxhash64("doc_id", "text").alias("key")), "sized")
-    taken = mix(rows, F.col("key")).where("epochs > 0")
-    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("epochs")))).select("row.*")
+    taken = mix(rows, F.col("key")).where("taken > 0")
+    copies = F.explode(F.sequence(F.lit(1).cast("long"), F.ceil(F.col("taken") / F.col("size"))))
+    words = F.least("size", F.col("taken") - (F.col("copy") - 1) * F.col("size"))
+    cut = F.when(F.col("words") < F.col("size"), first_words(F.col("row.text"), F.col("words"))).otherwise(F.col("row.text"))
+    return taken.select("row", "size", "taken", copies.alias("copy")).withColumn("words", words).select(
+        *[cut.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns])
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,5 +100,4 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     rows = staged(docs.select("doc_id", "source", word_count("text").alias("size"),
                               F.xxhash64("doc_id", "text").alias("key")), "sized")
-    return mix(rows, F.col("key")).select("doc_id", "size", "source_size", "target",
-                                          (F.col("epochs") * F.col("size")).alias("taken"))
+    return mix(rows, F.col("key")).select("doc_id", "size", "source_size", "target", "taken")

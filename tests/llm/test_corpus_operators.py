@@ -64,17 +64,34 @@ def test_missing_and_repeated_ids_lose_no_document(spark):
     assert sorted(r.text for r in simhash.drop_near_copies(docs.union(docs)).collect()) == want
 
 
-def test_mix_meets_targets_in_whole_documents(spark, texts, folder):
+def test_mix_meets_its_targets_to_the_word(spark, texts, folder):
     rows = mixing.source_mix(spark, folder).collect()
     assert {r.doc_id: r["size"] for r in rows} == {i: len((t or "").encode().split()) for i, t in enumerate(texts)}
-    assert all(r.taken % max(1, r["size"]) == 0 and r.taken <= 3 * r["size"] for r in rows)
-    sources = defaultdict(list)
+    sizes = defaultdict(int)
+    for i, t in enumerate(texts):
+        sizes[None if i % 11 == 0 else f"s{i % 4}"] += len((t or "").encode().split())
+    weights = {s: i % 3 + 1 for i, s in enumerate(sorted(sizes, key=lambda s: (s is None, s)))}
+    targets, full = {}, set()
+    while True:  # What sources can't take is shared again among the others.
+        left = sum(sizes.values()) - sum(3 * sizes[s] for s in full)
+        targets = {s: 3 * sizes[s] if s in full else left * weights[s] / sum(weights[o] for o in sizes.keys() - full) for s in sizes}
+        over = {s for s in sizes if targets[s] > 3 * sizes[s]}
+        if not over:
+            break
+        full |= over
+    taken = defaultdict(int)
     for r in rows:
-        sources[r.target, r.source_size].append(r)
-    for (target, size), own in sources.items():
-        assert target <= 3 * size + 1e-6
-        assert abs(sum(r.taken for r in own) - target) <= max(r["size"] for r in own) / 2 + 1
+        source = None if r.doc_id % 11 == 0 else f"s{r.doc_id % 4}"
+        assert r.source_size == sizes[source] and abs(r.target - targets[source]) < 1e-6 and 0 <= r.taken <= 3 * r["size"]
+        taken[source] += r.taken
+    assert all(abs(taken[s] - targets[s]) < 1 for s in sizes)
     assert sorted(map(tuple, rows)) == sorted(map(tuple, mixing.source_mix(spark, folder).collect()))
+    mixed = mixing.mixed_documents(spark.read.parquet(f"{folder}/documents.parquet"))
+    words = defaultdict(int)
+    for r in mixed.collect():
+        assert texts[r.doc_id].startswith(r.text)
+        words[r.doc_id] += len(r.text.encode().split())
+    assert words == {r.doc_id: r.taken for r in rows if r.taken}
 
 
 def test_packed_pieces_cover_every_token_once(spark, texts, folder):
