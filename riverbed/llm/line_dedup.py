@@ -2,8 +2,8 @@
 
 Lines are signed by MinHash over character shingles.  Lines that agree on a band of their
 signatures are candidates, and what is similar enough by exact Jaccard similarity is joined
-into components.  Each line is first held against a few others of its bands; a second search
-finds the similar lines of a band that are still in different components.
+into components.  Each line is first held against a few others of its bands; where more than those
+are still in different components, an exact search finds the similar ones.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType
 
 from riverbed.llm.components import connected_components
 from riverbed.llm.texts import whole
@@ -25,6 +25,8 @@ SIMILARITY = 0.8
 #: Two lines of similarity 0.8 share one of eight bands of four hashes with probability 0.985.
 BANDS = 8
 ROWS = 4
+#: Lines of a band, drawn at random, that all its others are compared with.
+LEADERS = 5
 #: Bytes hashed at once, which bounds a task's memory.
 BLOCK = 1 << 19
 
@@ -73,9 +75,9 @@ def jaccard(a: bytes, b: bytes) -> float:
     return len(x & y) / len(x | y)
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``line_no`` (from 0), ``line`` and its 64-bit ``id`` for lines that aren't blank."""
-    split = docs.select("doc_id", F.posexplode(F.split(whole("text"), "\n")).alias("line_no", "line"))
+def _lines(docs: DataFrame, names: list[str]) -> DataFrame:
+    """``names``, ``line_no`` (from 0), ``line`` and its 64-bit ``id`` for lines that aren't blank."""
+    split = docs.select(*names, F.posexplode(F.split(whole("text"), "\n")).alias("line_no", "line"))
     return split.where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).withColumn("id", F.xxhash64("line"))
 
 
@@ -102,6 +104,19 @@ def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame
             .where(_likeness("line_a", "line_b") >= similarity).select("a", "b"))
 
 
+def _more_led_pairs(keys: DataFrame, placed: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``(a, b)`` of a line and one of the next leaders of its key, where the two are in different
+    components.  The first leader of each key has been compared with all others already."""
+    members = keys.join(placed, "id")
+    mixed = (members.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("n > 2 and low < high").select("key"))
+    members = staged(members.join(mixed, "key"), "apart")
+    place = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64("key", "id"), "id"))
+    leaders = members.withColumn("place", place).where(F.col("place") <= LEADERS).where("place > 1")
+    return (leaders.select("key", F.col("id").alias("a"), F.col("component").alias("of_a")).join(members, "key")
+            .where("of_a <> component").select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct())
+
+
 def _open_pairs(keys: DataFrame, placed: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Pairs ``(a, b)`` of lines that share a key and may be similar, but are in different
     components of ``placed(id, component)``.
@@ -109,12 +124,13 @@ def _open_pairs(keys: DataFrame, placed: DataFrame, texts: DataFrame, similarity
     With the shingles of every line in one order, two similar lines have one in common among
     their first: a ninth of the shorter line's and a fifth of the longer one's at similarity
     0.8.  The rarest come first, so lines that share only a template seldom meet.  Of two
-    components at least one isn't that of the key's leader, so only lines outside it search.
+    components at least one isn't the key's main one, so only lines outside it search.  Keys with
+    few lines are left out, as all of those were compared with each other.
     """
     members = keys.join(placed, "id")
     mixed = (members.groupBy("key").agg(F.min_by("component", F.xxhash64("key", "id")).alias("main"), F.count("*").alias("n"),
                                         F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("n > 2 and low < high").select("key", "main"))
+             .where(f"n > {LEADERS + 1} and low < high").select("key", "main"))
     members = staged(members.join(mixed, "key").select("key", "id", "component", (F.col("component") != F.col("main")).alias("seeks")),
                      "mixed-keys")
     shingles = staged(texts.join(members.select("id").distinct(), "id", "left_semi").select("id", _shingles("line").alias("all"))
@@ -149,13 +165,15 @@ def similar_groups(signed: DataFrame, lines: DataFrame, similarity: float = SIMI
 
     In each band every line is compared with one leader of those that share its key, which
     joins most similar lines in a number of comparisons in proportion to the lines, even when
-    very many are alike.  What the leaders leave apart is then searched for similar pairs, so
-    all similar lines that share a key end in one component.
+    very many are alike.  Keys whose lines are still apart get a few more leaders, which settles all
+    but large ones; what these leave apart is then searched for similar pairs.  So all similar
+    lines that share a key end in one component.
     """
     keys = signed.select("id", F.explode("keys").alias("key"))
     leaders = (keys.groupBy("key").agg(F.min(F.struct(F.xxhash64("key", "id"), "id"))["id"].alias("a"), F.count("*").alias("n"))
                .where("n > 1").select("key", "a"))
-    pairs = staged(keys.join(leaders, "key").select("a", F.col("id").alias("b")).where("a <> b").distinct(), "pairs")
+    shared = staged(keys.join(leaders, "key"), "shared-keys")
+    pairs = staged(shared.select("a", F.col("id").alias("b")).where("a <> b").distinct(), "pairs")
     needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     places = staged(signed.select("id", "place").join(needed, "id", "left_semi"), "candidate-places")
     texts = staged(lines.join(places, ["id", "place"], "left_semi").dropDuplicates(["id"])
@@ -163,20 +181,24 @@ def similar_groups(signed: DataFrame, lines: DataFrame, similarity: float = SIMI
     groups = connected_components(_similar(pairs, texts, similarity))
     placed = staged(places.select("id").join(groups.withColumnRenamed("node", "id"), "id", "left")
                     .withColumn("component", F.coalesce("component", "id")), "led-groups")
-    found = _similar(_open_pairs(keys, placed, texts, similarity), texts, similarity)
-    links = found.join(placed.toDF("a", "to_a"), "a").join(placed.toDF("b", "to_b"), "b")
-    merged = connected_components(links.select(F.col("to_a").alias("a"), F.col("to_b").alias("b")))
-    return (placed.join(merged.toDF("component", "whole"), "component", "left")
-            .select("id", F.coalesce("whole", "component").alias("component")))
+    for search in (_more_led_pairs, _open_pairs):
+        found = _similar(search(shared.select("key", "id"), placed, texts, similarity), texts, similarity)
+        links = found.join(placed.toDF("a", "to_a"), "a").join(placed.toDF("b", "to_b"), "b")
+        merged = connected_components(links.select(F.col("to_a").alias("a"), F.col("to_b").alias("b")))
+        placed = staged(placed.join(merged.toDF("component", "whole"), "component", "left")
+                        .select("id", F.coalesce("whole", "component").alias("component")), "merged-groups")
+    return placed
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
+def repeated_lines(docs: DataFrame, row: str | None = None) -> DataFrame:
     """``doc_id`` and ``line_no`` of every line that nearly repeats another one before it.
 
     Of each component of similar lines, the one with the smallest ``doc_id``, then line
-    number, stays.  Blank lines are left alone; null texts have no lines.
+    number, stays.  Blank lines are left alone; null texts have no lines.  Where ids repeat or are
+    missing, name a column ``row`` that tells the rows apart; it is then returned too.
     """
-    lines = _lines(docs).withColumn("place", F.struct("doc_id", "line_no"))
+    names = ["doc_id", *([row] if row else []), "line_no"]
+    lines = _lines(docs, names[:-1]).withColumn("place", F.struct(*names))
     places = staged(lines.select("id", "place", _sign(F.col("line").cast("binary")).alias("keys")), "signed-lines")
     first = staged(places.groupBy("id").agg(F.min(F.struct("place", "keys")).alias("first")).select("id", "first.*"),
                    "first-places")
@@ -188,12 +210,26 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     return places.select("id", "place").join(kept, "id").where("place <> keep").select("place.*")
 
 
+@F.pandas_udf(StringType())
+def _without_lines(texts: pd.Series, gone: pd.Series) -> pd.Series:
+    def rest(text: str, numbers: np.ndarray) -> str:
+        numbers = set(numbers)
+        return "\n".join(line for i, line in enumerate(text.split("\n")) if i not in numbers)
+
+    return pd.Series([rest(t, g) for t, g in zip(texts, gone)], dtype=object)
+
+
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
-    """The documents with repeated lines taken out of ``text``; other columns are unchanged."""
-    gone = repeated_lines(docs).groupBy("doc_id").agg(F.collect_set("line_no").alias("_gone"))
-    kept = F.array_join(F.expr("filter(split(text, '\\n'), (line, i) -> not array_contains(_gone, i))"), "\n")
-    return docs.join(gone, "doc_id", "left").withColumn(
-        "text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept)).drop("_gone").select(docs.columns)
+    """The documents with repeated lines taken out of ``text``; other columns are unchanged.
+
+    Every row is a document of its own, also where ids repeat or are missing.
+    """
+    rows = staged(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered-documents")
+    gone = (repeated_lines(rows.select("row", "doc.doc_id", "doc.text"), "row")
+            .groupBy("row").agg(F.collect_list("line_no").alias("gone")))
+    text = F.when(F.col("gone").isNull(), F.col("doc.text")).otherwise(_without_lines(whole("doc.text"), F.coalesce("gone", F.array().cast("array<int>"))))
+    return rows.join(gone, "row", "left").select(
+        *[text.alias(c) if c == "text" else F.col("doc").getField(c).alias(c) for c in docs.columns])
 
 
 def document_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

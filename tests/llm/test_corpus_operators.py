@@ -169,3 +169,12 @@ def test_empty_tables_give_empty_results(spark, tmp_path):
                 line_dedup.document_repeated_lines, language_id.document_languages, quality.document_quality,
                 toxicity.document_toxicity):
         assert job(spark, str(tmp_path)).count() == 0
+
+
+def test_lines_of_rows_with_the_same_id_are_told_apart(spark):
+    line = "a long line about rivers, their stones and the wind over seven hills, told at length"
+    rows = [(1, f"{line}\nonly here, in the first row", "x"), (1, f"only there, in the second row\n{line}.", "y"), (None, line, "z"), (None, None, "n")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, gone string")
+    found = {r.gone: r.text for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert "only here, in the first row" in found["x"] and "only there, in the second row" in found["y"] and found["n"] is None
+    assert sum(line in (t or "") for t in found.values()) == 1
