@@ -34,9 +34,9 @@ def with_position(df: DataFrame, order: Sequence[str], name: str = "position") -
 
 
 def listing(df: DataFrame, keys: Sequence[str], name: str = "position") -> DataFrame:
-    """All rows in key order (nulls first), with their position, returned in that order."""
-    out = with_position(df, keys, name)
-    return out.select(name, *df.columns).orderBy(name)
+    """All rows in key order (nulls first), with their position, returned in that order.  The rows are
+    sorted once: they are read back as ``with_position`` stored them."""
+    return with_position(df, keys, name).select(name, *df.columns)
 
 
 def top_k(df: DataFrame, col: str, k: int = 5, count_name: str = "count") -> DataFrame:

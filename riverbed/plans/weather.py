@@ -15,7 +15,7 @@ from riverbed.operators.star import (build_star, load_star, read_star,
                                      star_store)
 from riverbed.session import work_dir
 from riverbed.sources.documents import ddl, infer_json_schema
-from riverbed.sources.tables import discard, read_table, stage, staged
+from riverbed.sources.tables import discard, read_table, staged
 
 DEFAULT_CUTOFF = "2025-04-01 00:00:00"
 
@@ -38,7 +38,7 @@ def _rows(spark, data_dir) -> DataFrame:
 
 def _staged_rows(spark, data_dir) -> DataFrame:
     """Flat star rows parsed once for plans that read them in several branches."""
-    return stage(_rows(spark, data_dir))
+    return staged(_rows(spark, data_dir), "star-rows")
 
 
 def _now() -> _dt.datetime:
@@ -170,7 +170,7 @@ def weather_dimension_insert(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_batch_history_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Star size after each landing day, as if each day's documents were merged in order."""
     docs = _docs(spark, data_dir)
-    return star_sizes_by_day(docs, stage(W.star_rows(W.enrich(W.parse_docs(docs), _lookup(spark, data_dir)))))
+    return star_sizes_by_day(docs, _staged_rows(spark, data_dir))
 
 
 def star_sizes_by_day(docs: DataFrame, rows: DataFrame) -> DataFrame:
