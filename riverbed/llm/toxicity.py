@@ -1,11 +1,14 @@
-"""Toxicity as a graded scale: cumulative-link ordinal regression on sparse word features.
+"""Toxicity as a graded scale: cumulative-link ordinal regression on sparse text features.
 
-One weight per word serves every grade; ordered thresholds separate the grades.  For each
-text the model gives the expected grade, from 0 (clean) to the highest grade learned.
+The features of a text are the shares that words, and beginnings of words, have in it: a toxic
+word stands out by how often it comes back, whatever its ending and however long the text.  One
+weight per feature serves every grade; ordered thresholds separate the grades.  For each text the
+model gives the expected grade, from 0 (clean) to the highest grade learned.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,102 +21,132 @@ from riverbed.llm.subwords import even_sample
 from riverbed.llm.texts import whole
 from riverbed.sources.tables import read_table, staged
 
-#: Bounds of the sample and of the vocabulary.
+#: Bounds of the sample and of the features kept.
 DOCUMENTS_PER_LABEL = 4000
 VOCABULARY = 500
-#: A marker word occurs in at least this many toxic documents of the sample, this many
-#: times as often as in clean ones.
-MIN_DOCUMENTS = 5
+#: Bytes in the beginning of a word.
+BEGINNING = 6
+#: A feature occurs in at least this many toxic documents of the sample, and its mean share in
+#: toxic ones is this many times that in clean ones.
+MIN_DOCUMENTS = 3
 MIN_RATIO = 10.0
+#: Shares are counted in parts of a million, so that their sums are exact.
+PARTS = 1_000_000
 GRADES = 3
 STEPS = 2000
-LEARNING_RATE = 1.0
-DECAY = 1e-3
+RATE = 0.3
+SHRINK = 0.3
 
 #: Maps every ASCII byte that isn't a letter to a space, and letters to lower case.
 _LETTERS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256)).lower()
 
 
-def words(text: bytes) -> set[bytes]:
-    """The different words of a text, in lower case without ASCII digits and punctuation."""
-    return set(text.translate(_LETTERS).split())
+def words(text: bytes) -> Counter[bytes]:
+    """How often each word of a text occurs, in lower case without ASCII digits and punctuation."""
+    return Counter(text.translate(_LETTERS).split())
+
+
+def beginning(word: bytes) -> bytes:
+    """The start of a word as a feature; the hyphen tells it from a whole word."""
+    return word[:BEGINNING] + b"-"
+
+
+def shares(text: bytes) -> dict[bytes, int]:
+    """The share of every word and beginning among the words of a text, in parts of a million."""
+    counts = words(text)
+    features = Counter(counts)
+    for word, n in counts.items():
+        features[beginning(word)] += n
+    total = max(1, counts.total())
+    return {feature: n * PARTS // total for feature, n in features.items()}
 
 
 @dataclass
 class SeverityModel:
-    vocabulary: dict[bytes, int]
-    weights: np.ndarray
-    thresholds: np.ndarray
+    """``weights`` apply to shares in percent."""
 
-    def above(self, found: np.ndarray) -> np.ndarray:
-        """Probability of a grade above each threshold, for rows of word indicators."""
-        return 1 / (1 + np.exp(self.thresholds - (found @ self.weights)[..., None]))
+    weights: dict[bytes, float]
+    thresholds: np.ndarray
 
     def severity(self, text: bytes) -> float:
         """The expected grade: the sum of the probabilities of passing each threshold."""
-        total = sum(self.weights[self.vocabulary[w]] for w in words(text) & self.vocabulary.keys())
-        return float((1 / (1 + np.exp(self.thresholds - total))).sum())
+        counts, weight = words(text), self.weights.get
+        total = sum(n * (weight(word, 0.0) + weight(beginning(word), 0.0)) for word, n in sorted(counts.items()))
+        return float(_sigmoid(100 * total / max(1, counts.total()) - self.thresholds).sum())
+
+
+def _sigmoid(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def train(found: np.ndarray, grades: np.ndarray, vocabulary: dict[bytes, int]) -> SeverityModel:
+def train(found: np.ndarray, grades: np.ndarray, vocabulary: list[bytes]) -> SeverityModel:
     """Fit by gradient descent on the cumulative logistic loss: one binary question per
-    threshold, ``is the grade above it?``, with the same weights in each."""
+    threshold, ``is the grade above it?``, with the same weights in each.
+
+    ``found`` has a row per text and a column per feature, in percent.
+    """
     passed = grades[:, None] > np.arange(grades.max())
-    start = -np.log(passed.mean(axis=0) / (1 - passed.mean(axis=0)))
-    model = SeverityModel(vocabulary, np.zeros(found.shape[1]), start)
+    thresholds = -np.log(passed.mean(axis=0) / (1 - passed.mean(axis=0)))
+    weights, seen = np.zeros(found.shape[1]), np.full(found.shape[1], 1e-6)
     for _ in range(STEPS):
-        error = model.above(found) - passed
-        model.weights -= LEARNING_RATE * (found.T @ error.sum(axis=1) / len(found) * 10 + DECAY * model.weights)
-        model.thresholds = np.sort(model.thresholds + LEARNING_RATE * error.mean(axis=0))
-    return model
+        error = _sigmoid((found @ weights)[:, None] - thresholds) - passed
+        pull = found.T @ error.sum(axis=1) + SHRINK * weights
+        seen += pull * pull
+        weights -= RATE * pull / np.sqrt(seen)
+        thresholds = np.sort(thresholds + error.mean(axis=0))
+    return SeverityModel(dict(zip(vocabulary, weights.tolist())), thresholds)
 
 
-def marker_words(rows: DataFrame) -> list[bytes]:
-    """Words much more frequent among the toxic documents of ``rows(toxic, words)``, the most
-    telling first.  Words are counted in parallel and at most ``VOCABULARY`` come back."""
+def marker_features(rows: DataFrame) -> list[bytes]:
+    """Features with a much larger share in the toxic texts of ``rows(toxic, shares)``, the most
+    telling first.  Shares are summed in parallel and at most ``VOCABULARY`` features come back."""
     toxic, clean = rows.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
-    counts = (rows.select("toxic", F.explode("words").alias("word")).groupBy("word")
-              .agg(F.count_if(F.col("toxic") == 1).alias("often"), F.count_if(F.col("toxic") == 0).alias("rarely"))
-              .where(F.col("often") >= MIN_DOCUMENTS))
-    ratio = F.col("often") / max(toxic, 1) / ((F.col("rarely") + 0.5) / (clean + 1))
-    told = (counts.withColumn("ratio", ratio).where(F.col("ratio") >= MIN_RATIO)
-            .orderBy(F.desc(F.col("often") * F.log("ratio")), "word").limit(VOCABULARY))
-    return [bytes(r["word"]) for r in told.collect()]
+    sums = (rows.select("toxic", F.explode("shares").alias("of")).groupBy("of.feature")
+            .agg(F.count_if(F.col("toxic") == 1).alias("texts"), F.sum(F.when(F.col("toxic") == 1, F.col("of.share")).otherwise(0)).alias("often"),
+                 F.sum(F.when(F.col("toxic") == 0, F.col("of.share")).otherwise(0)).alias("rarely"))
+              .where(F.col("texts") >= MIN_DOCUMENTS))
+    ratio = F.col("often") / max(toxic, 1) / ((F.col("rarely") + PARTS / 1000) / max(clean, 1))
+    told = (sums.withColumn("ratio", ratio).where(F.col("ratio") >= MIN_RATIO)
+            .orderBy(F.desc(F.col("often") * F.log("ratio")), "feature").limit(VOCABULARY))
+    return [bytes(r["feature"]) for r in told.collect()]
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> SeverityModel | None:
     """A model of severity from the 0/1 labels in ``labels(doc_id, toxic)``; None unless both occur.
 
-    The labels don't grade.  Toxic documents are graded 1 to ``GRADES`` by how many different
-    marker words they hold, in equal parts as far as ties allow.  The sample is drawn from
-    the labels, so it is small enough to broadcast to the texts.
+    The labels don't grade.  Toxic documents are graded 1 to ``GRADES`` by the share of
+    marker words in them, in equal parts as far as ties allow, which stands in for real grades.
+    The sample is drawn from the labels, so it is small enough to broadcast to the texts.
     """
-    @F.pandas_udf("array<binary>")
-    def words_of(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: sorted(words(t)))
-
-    sample = even_sample(labels.where("toxic in (0, 1)"), "toxic", DOCUMENTS_PER_LABEL)
-    rows = staged(docs.join(F.broadcast(sample), "doc_id")
-                  .select("toxic", words_of(whole("text").cast("binary")).alias("words")), "labelled-words")
-    markers = marker_words(rows)
+    @F.pandas_udf("feature array<binary>, share array<bigint>")
+    def shares_of(texts: pd.Series) -> pd.DataFrame:
+        found = [shares(t) for t in texts]
+        return pd.DataFrame({"feature": [list(x) for x in found], "share": [np.array(list(x.values()), np.int64) for x in found]})
+
+    sample = even_sample(labels.select("doc_id", "toxic").where("toxic in (0, 1)"), "toxic", DOCUMENTS_PER_LABEL)
+    rows = staged(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+                  .select("toxic", shares_of(whole("text").cast("binary")).alias("of"))
+                  .select("toxic", F.arrays_zip("of.feature", "of.share").alias("shares")), "labelled-shares")
+    markers = marker_features(rows)
     if not markers:
         return None
-    vocabulary = {w: i for i, w in enumerate(markers)}
-    held = rows.select("toxic", F.array_intersect("words", F.array(*map(F.lit, markers))).alias("words")).collect()
-    held.sort(key=lambda r: (r["toxic"], sorted(map(bytes, r["words"]))))
-    found = np.zeros((len(held), len(vocabulary)))
+    held = rows.select("toxic", F.filter("shares", lambda s: s["feature"].isin(markers)).alias("shares")).collect()
+    held.sort(key=lambda r: (r["toxic"], sorted((bytes(s["feature"]), s["share"]) for s in r["shares"])))
+    column = {feature: i for i, feature in enumerate(markers)}
+    found = np.zeros((len(held), len(markers)))
     for row, text in enumerate(held):
-        found[row, [vocabulary[bytes(w)] for w in text["words"]]] = 1
-    toxic, number = np.array([r["toxic"] for r in held]) == 1, found.sum(axis=1)
+        for feature, share in text["shares"]:
+            found[row, column[bytes(feature)]] = 100 * share / PARTS
+    toxic, marked = np.array([r["toxic"] for r in held]) == 1, found.sum(axis=1)
     if toxic.all():
         return None
-    cuts = np.unique(np.quantile(number[toxic], np.arange(1, GRADES) / GRADES))
-    grades = np.where(toxic, 1 + (number[:, None] > cuts).sum(axis=1), 0)
-    return train(found, np.unique(grades, return_inverse=True)[1], vocabulary)
+    cuts = np.unique(np.quantile(marked[toxic], np.arange(1, GRADES) / GRADES))
+    grades = np.where(toxic, 1 + (marked[:, None] > cuts).sum(axis=1), 0)
+    return train(found, np.unique(grades, return_inverse=True)[1], markers)
 
 
 def with_severity(docs: DataFrame, model: SeverityModel | None) -> DataFrame:
-    """Add ``severity``, the expected grade of the whole text (null: empty), and ``toxic``,
+    """Add or replace ``severity``, the expected grade of the whole text (null: empty), and ``toxic``,
     whether it is closer to the first toxic grade than to none.  Without a model nothing is toxic."""
     if model is None:
         return docs.withColumns({"severity": F.lit(0.0), "toxic": F.lit(False)})
