@@ -24,13 +24,14 @@ from riverbed.sources.tables import discard, read_table, staged
 
 PIECE = 5
 SIMILARITY = 0.8
-#: Two lines of similarity 0.8 share one of ten bands of four hashes with probability 0.995.
-BANDS = 10
-ROWS = 4
+#: Two lines of similarity 0.8 share one of 15 bands of six hashes with probability 0.99, two of 0.9
+#: practically always.  Six hashes keep lines apart that only have common words in common.
+BANDS = 15
+ROWS = 6
 #: Characters hashed at once, which bounds a task's memory.
 BLOCK = 1 << 18
 
-_ODD = np.random.default_rng(11).integers(1 << 62, size=BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_ODD = np.random.default_rng(11).integers(1 << 31, size=BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
 def compared_lines(docs: DataFrame) -> DataFrame:
@@ -65,12 +66,12 @@ def band_keys(lines: list[str]) -> np.ndarray:
         starts = np.cumsum(sizes) - sizes
         # Pieces across the end of a line lie between its own and the next line's.  The number
         # added at the end is only there for the last edge to point at.
-        hashes = np.append(piece_hashes("".join(lines[at:end])), np.uint64(0))
+        hashes = np.append(piece_hashes("".join(lines[at:end])), np.uint64(0)).astype(np.uint32)
         edges = np.ravel(np.column_stack([starts, starts + sizes - PIECE + 1]))
         for band in range(BANDS):
             key = np.full(end - at, band, np.uint64)
             for odd in _ODD[band * ROWS:(band + 1) * ROWS]:
-                key = (key ^ np.minimum.reduceat(hashes * odd >> np.uint64(16), edges)[::2]) * np.uint64(0x94D049BB133111EB)
+                key = (key ^ np.minimum.reduceat(hashes * odd, edges)[::2]) * np.uint64(0x94D049BB133111EB)
                 key ^= key >> np.uint64(31)
             keys[at:end, band] = key.view(np.int64)
         at = end
@@ -111,11 +112,14 @@ def _alike(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
 def _rare_pairs(members: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """Pairs ``(at, earlier)`` of an open line and an earlier one that may be alike.
 
-    ``members(at, open)`` are the lines of bands with open ones.  With the pieces of every line in
+    ``members(at, open, keys)`` are the lines of bands with open ones, and those bands; the two of a pair
+    share one.  With the pieces of every line in
     one order, the rarest first, two lines that are alike share one among the first fifth of each.
     The pieces left from there on must also suffice for the similarity.
     """
-    found = staged(lines.join(members, "at").select("at", "open", _piece_numbers("line").alias("all"))
+    # Written first, so that only these lines are taken to pieces.
+    texts = staged(lines.join(members.select("at", "open"), "at"), "open-lines")
+    found = staged(texts.select("at", "open", _piece_numbers("line").alias("all"))
                    .select("at", "open", F.size("all").alias("size"), F.explode("all").alias("piece")), "line-pieces")
     counts = found.groupBy("piece").agg(F.count("*").alias("n")).where("n > 1")
     place = F.row_number().over(Window.partitionBy("at").orderBy(F.coalesce("n", F.lit(1)), "piece"))
@@ -123,23 +127,27 @@ def _rare_pairs(members: DataFrame, lines: DataFrame, similarity: float) -> Data
     first = staged(ranked.where(F.col("left") >= F.col("size") * similarity - 1e-6).where("n > 1").drop("n"), "rare-pieces")
     a, b = first.where("open").alias("a"), first.alias("b")
     enough = (F.col("a.size") + F.col("b.size")) * (similarity / (1 + similarity)) - 1e-6
-    return (a.join(b, "piece").where("b.at < a.at").where(F.least("a.left", "b.left") >= enough)
-            .select(F.col("a.at").alias("at"), F.col("b.at").alias("earlier")).distinct())
+    pairs = (a.join(b, "piece").where("b.at < a.at").where(F.least("a.left", "b.left") >= enough)
+             .select(F.col("a.at").alias("at"), F.col("b.at").alias("earlier")).distinct())
+    keys = members.select("at", "keys")
+    both = pairs.join(keys, "at").join(keys.toDF("earlier", "others"), "earlier")
+    return staged(both.where(F.arrays_overlap("keys", "others")).select("at", "earlier"), "rare-pairs")
 
 
 def lines_alike_to_earlier(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``at`` of the lines in ``lines(at, line)``, all different, that are alike to an earlier one."""
     lines = lines.where(F.length("line") >= PIECE)
     keys = staged(lines.select("at", F.explode(_sign("line")).alias("key")), "line-bands")
-    bands = keys.groupBy("key").agg(F.min("at").alias("earlier"), F.count("*").alias("n")).where("n > 1")
-    shared = staged(keys.join(bands, "key"), "shared-bands")
+    common = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    members = staged(keys.join(common, "key"), "common-bands")
+    shared = staged(members.join(members.groupBy("key").agg(F.min("at").alias("earlier")), "key"), "shared-bands")
     led = staged(_alike(shared.where("earlier < at").select("at", "earlier").distinct(), lines, similarity), "led-lines")
     # Of a band with two lines, both have been compared.
     still = shared.where("n > 2 and earlier < at").join(led, "at", "left_anti").select("key", "at")
-    members = (shared.join(still.select("key").distinct(), "key", "left_semi").select("at").distinct()
-               .join(still.select("at").distinct().withColumn("open", F.lit(True)), "at", "left").fillna(False, ["open"]))
-    found = staged(led.union(_alike(_rare_pairs(staged(members, "open-bands"), lines, similarity), lines, similarity)), "alike-lines")
-    for table in (keys, shared, led):
+    nearby = (shared.join(still.select("key").distinct(), "key", "left_semi").groupBy("at").agg(F.collect_set("key").alias("keys"))
+              .join(still.select("at").distinct().withColumn("open", F.lit(True)), "at", "left").fillna(False, ["open"]))
+    found = staged(led.union(_alike(_rare_pairs(staged(nearby, "open-bands"), lines, similarity), lines, similarity)), "alike-lines")
+    for table in (keys, members, shared, led):
         discard(table)
     return found
 
