@@ -6,7 +6,9 @@ counts only if it is itself alike to an earlier one, not if a chain of others li
 
 MinHash bands bring together lines that may be alike.  Each line is first held against the earliest
 one of every band, which settles all copies of a template however many there are.  Lines that
-this leaves open search the others by their rarest pieces.
+this leaves open are held against all others of their bands, or search very large bands by their
+rarest pieces.  Lines that share a band by chance are told apart by short sketches, so that
+only texts that are likely to be alike are read.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType
 
@@ -28,6 +30,10 @@ SIMILARITY = 0.8
 #: practically always.  Six hashes keep lines apart that only have common words in common.
 BANDS = 15
 ROWS = 6
+#: Lines of a band up to which every open one is held against all others.
+WIDE = 5000
+#: A sketch has two bits of every hash, those of 30 hashes in one bigint.
+SKETCH = [f"sketch{i}" for i in range(BANDS * ROWS // 30)]
 #: Characters hashed at once, which bounds a task's memory.
 BLOCK = 1 << 18
 
@@ -53,9 +59,9 @@ def piece_hashes(text: str) -> np.ndarray:
     return numbers ^ numbers >> np.uint64(32)
 
 
-def band_keys(lines: list[str]) -> np.ndarray:
-    """One bigint per line and band for lines of at least five characters."""
-    keys = np.empty((len(lines), BANDS), np.int64)
+def signatures(lines: list[str]) -> np.ndarray:
+    """For each line of at least five characters one bigint per band, then those of its sketch."""
+    keys = np.empty((len(lines), BANDS + len(SKETCH)), np.int64)
     at = 0
     while at < len(lines):
         end, size = at, 0
@@ -68,12 +74,16 @@ def band_keys(lines: list[str]) -> np.ndarray:
         # added at the end is only there for the last edge to point at.
         hashes = np.append(piece_hashes("".join(lines[at:end])), np.uint64(0)).astype(np.uint32)
         edges = np.ravel(np.column_stack([starts, starts + sizes - PIECE + 1]))
+        sketch = np.zeros((end - at, len(SKETCH)), np.uint64)
         for band in range(BANDS):
             key = np.full(end - at, band, np.uint64)
-            for odd in _ODD[band * ROWS:(band + 1) * ROWS]:
-                key = (key ^ np.minimum.reduceat(hashes * odd, edges)[::2]) * np.uint64(0x94D049BB133111EB)
+            for i in range(band * ROWS, (band + 1) * ROWS):
+                lowest = np.minimum.reduceat(hashes * _ODD[i], edges)[::2]
+                sketch[:, i // 30] = sketch[:, i // 30] << np.uint64(2) | lowest * np.uint32(0x9E3779B1) >> np.uint32(30)
+                key = (key ^ lowest) * np.uint64(0x94D049BB133111EB)
                 key ^= key >> np.uint64(31)
             keys[at:end, band] = key.view(np.int64)
+        keys[at:end, BANDS:] = sketch.view(np.int64)
         at = end
     return keys
 
@@ -85,7 +95,7 @@ def pieces(line: str) -> set[str]:
 @F.pandas_udf(ArrayType(LongType()))
 def _sign(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
     for lines in batches:
-        yield pd.Series(list(band_keys(list(lines))))
+        yield pd.Series(list(signatures(list(lines))))
 
 
 @F.pandas_udf(ArrayType(LongType()))
@@ -102,9 +112,23 @@ def _likeness(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([share(pieces(x), pieces(y)) for x, y in zip(a, b)], dtype=float)
 
 
+def _maybe_alike(a: str, b: str, similarity: float) -> Column:
+    """Whether the sketches of rows ``a`` and ``b`` differ in no more hashes than those of alike lines do.
+
+    A hash that differs shows in three of four cases.  Four standard deviations are allowed, so
+    fewer than one in ten thousand pairs of just that similarity is lost."""
+    differing = F.lit(0)
+    for name in SKETCH:
+        bits = F.col(f"{a}.{name}").bitwiseXOR(F.col(f"{b}.{name}"))
+        differing += F.bit_count(bits.bitwiseOR(F.shiftrightunsigned(bits, 1)).bitwiseAND(F.lit(0x5555555555555555)))
+    expected = BANDS * ROWS * 0.75 * (1 - similarity)
+    return differing <= expected + 4 * expected ** 0.5
+
+
 def _alike(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """``at`` of the later lines in ``pairs(at, earlier)`` that are alike to the earlier one."""
-    texts = lines.select("at", "line")
+    needed = pairs.select(F.explode(F.array("at", "earlier")).alias("at")).distinct()
+    texts = staged(lines.select("at", "line").join(needed, "at", "left_semi"), "compared-lines")
     both = pairs.join(texts, "at").join(texts.toDF("earlier", "other"), "earlier")
     return both.where(_likeness("line", "other") >= similarity - 1e-12).select("at").distinct()
 
@@ -137,17 +161,25 @@ def _rare_pairs(members: DataFrame, lines: DataFrame, similarity: float) -> Data
 def lines_alike_to_earlier(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``at`` of the lines in ``lines(at, line)``, all different, that are alike to an earlier one."""
     lines = lines.where(F.length("line") >= PIECE)
-    keys = staged(lines.select("at", F.explode(_sign("line")).alias("key")), "line-bands")
-    common = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    members = staged(keys.join(common, "key"), "common-bands")
-    shared = staged(members.join(members.groupBy("key").agg(F.min("at").alias("earlier")), "key"), "shared-bands")
-    led = staged(_alike(shared.where("earlier < at").select("at", "earlier").distinct(), lines, similarity), "led-lines")
+    signed = staged(lines.select("at", _sign("line").alias("all")).select(
+        "at", F.slice("all", 1, BANDS).alias("keys"), *[F.get("all", F.lit(BANDS + i)).alias(c) for i, c in enumerate(SKETCH)]), "signed-lines")
+    keys = signed.select("at", F.explode("keys").alias("key"))
+    common = keys.groupBy("key").agg(F.count("*").alias("n"), F.min("at").alias("earliest")).where("n > 1")
+    shared = staged(keys.join(common, "key").join(signed.drop("keys"), "at"), "shared-bands")
+    a, b = shared.where("earliest < at").alias("a"), shared.alias("b")
+    pair = [F.col("a.at").alias("at"), F.col("b.at").alias("earlier")]
+    to_first = a.join(b.where("at = earliest"), "key").where(_maybe_alike("a", "b", similarity)).select(*pair).distinct()
+    led = staged(_alike(staged(to_first, "first-pairs"), lines, similarity), "led-lines")
     # Of a band with two lines, both have been compared.
-    still = shared.where("n > 2 and earlier < at").join(led, "at", "left_anti").select("key", "at")
-    nearby = (shared.join(still.select("key").distinct(), "key", "left_semi").groupBy("at").agg(F.collect_set("key").alias("keys"))
-              .join(still.select("at").distinct().withColumn("open", F.lit(True)), "at", "left").fillna(False, ["open"]))
-    found = staged(led.union(_alike(_rare_pairs(staged(nearby, "open-bands"), lines, similarity), lines, similarity)), "alike-lines")
-    for table in (keys, members, shared, led):
+    still = staged(shared.where("n > 2 and earliest < at").join(led, "at", "left_anti"), "open-bands")
+    near = (still.where(F.col("n") <= WIDE).alias("a").join(b.where("n > 2"), "key").where("b.at < a.at and b.at > b.earliest")
+            .where(_maybe_alike("a", "b", similarity)).select(*pair).distinct())
+    wide = still.where(F.col("n") > WIDE)
+    members = (shared.where(F.col("n") > WIDE).join(wide.select("key").distinct(), "key", "left_semi").groupBy("at").agg(F.collect_set("key").alias("keys"))
+               .join(wide.select("at").distinct().withColumn("open", F.lit(True)), "at", "left").fillna(False, ["open"]))
+    rare = _rare_pairs(staged(members, "wide-bands"), lines, similarity)
+    found = staged(led.union(_alike(staged(near.union(rare).distinct(), "near-pairs"), lines, similarity)), "alike-lines")
+    for table in (signed, shared, led, still):
         discard(table)
     return found
 

@@ -57,3 +57,25 @@ def test_templates_and_odd_texts(spark):
     docs = spark.createDataFrame([(None if i == 3 else i, t, "a", 1) for i, t in enumerate(texts)], "doc_id int, text string, line string, at int")
     assert check(spark, docs) >= 300
     assert alike_lines.lines_that_repeat(docs.limit(0)).collect() == []
+
+
+def test_lines_that_share_bands_by_chance(spark, monkeypatch):
+    """Lines of few syllables often share a band without being alike.  Their texts aren't taken to
+    pieces, unless so many share one that comparing all would take too long."""
+    rng, rows = np.random.default_rng(5), {}
+    syllables = ["the", "and", "on", "er", "tion", "ing"]
+    lines = ["".join(rng.choice(syllables, rng.integers(3, 9))) for _ in range(4000)]
+    docs = spark.createDataFrame([(i, "\n".join(lines[i::40])) for i in range(40)], "doc_id long, text string")
+    staged = alike_lines.staged
+
+    def counted(df, name):
+        table = staged(df, name)
+        rows[name] = table.count()
+        return table
+
+    monkeypatch.setattr(alike_lines, "staged", counted)
+    assert check(spark, docs) > 100
+    assert rows["line-pieces"] == 0 < rows["near-pairs"]
+    monkeypatch.setattr(alike_lines, "WIDE", 3)
+    assert check(spark, docs) > 100
+    assert rows["line-pieces"] > 0
