@@ -10,7 +10,7 @@ from riverbed.plans import landing, weather
 from riverbed.sources.merged import MergedTables
 from riverbed.sources.versioned import BatchTable
 from riverbed.streaming import jobs
-from riverbed.streaming.sources import stream_doc_listing, stream_xml_docs
+from riverbed.streaming.sources import many_small_files, stream_doc_listing, stream_xml_docs
 
 
 def _rows(table, but=()):
@@ -67,3 +67,24 @@ def test_named_streams_run_side_by_side_and_stop_alone(spark, sf001, tmp_path):
         jobs.finish_stream(spark, "clinical")
     assert {name: c.read().agg(F.sum("files")).first()[0] for name, c in counts.items()} == {"weather": 50, "clinical": 3}
     assert isinstance(counts["weather"], BatchTable)
+
+
+def test_many_small_files_are_listed_and_read_in_few_tasks(spark, tmp_path):
+    (tmp_path / "xml").mkdir()
+    for i in range(600):
+        (tmp_path / "xml" / f"{i}.xml").write_text("<document/>")
+    tasks, rows, keys = [], [], ("spark.sql.files.openCostInBytes", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    before = [spark.conf.get(key) for key in keys]
+
+    def count(batch, batch_id):
+        rows.append(batch.count())
+        tracker = spark.sparkContext.statusTracker()
+        jobs_run = [tracker.getJobInfo(i) for i in tracker.getJobIdsForGroup(str(query.runId))]
+        tasks.append(sum(tracker.getStageInfo(s).numTasks for job in jobs_run for s in job.stageIds))
+
+    with many_small_files(spark):
+        query = jobs.merge_stream(stream_xml_docs(spark, f"{tmp_path}/xml", None), count, f"{tmp_path}/checkpoint", "1 second")
+        query.processAllAvailable()
+        query.stop()
+    assert rows == [600] and 0 < tasks[0] <= 8 * spark.sparkContext.defaultParallelism
+    assert [spark.conf.get(key) for key in keys] == before
