@@ -139,6 +139,30 @@ def test_similar_lines_of_one_template_are_all_found(spark):
     assert len(meet) > 380 and gone >= {i + 1 for i in meet} and not any(i % 2 == 0 for i in gone)
 
 
+def test_large_bands_find_the_same_similar_lines(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    lines = []
+    for _ in range(60):
+        own = "".join(rng.choice(list("abcdefghijklmnop"), 9))
+        lines += ["the stones, the wind and the water over seven hills; its number is " + own + end for end in (" a", " b")]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string").coalesce(1)
+    found = sorted(r.doc_id for r in line_dedup.repeated_lines(docs).collect())
+    monkeypatch.setattr(line_dedup, "SMALL", 2)
+    assert len(found) > 50 and sorted(r.doc_id for r in line_dedup.repeated_lines(docs).collect()) == found
+
+
+def test_sketches_rule_out_other_lines_of_a_template_only(spark):
+    rng = np.random.default_rng(6)
+    words = ["river", "stone", "the", "wind", "seven", "hills", "water", "number"]
+    lines = [" ".join(rng.choice(words, 40)).encode() for _ in range(12)]
+    lines += [x[:i * 12] + b"?" + x[i * 12:] for i, x in enumerate(lines)] + [x + x[:60] for x in lines]
+    pairs = [(a, b) for a in lines for b in lines]
+    rows = [(line_dedup.jaccard(a, b), line_dedup.sketch(a).tolist(), line_dedup.sketch(b).tolist()) for a, b in pairs]
+    kept = (spark.createDataFrame(rows, "likeness double, a array<long>, b array<long>")
+            .select("likeness", line_dedup.may_be_similar("a", "b", 0.8).alias("kept")).collect())
+    assert all(r.kept for r in kept if r.likeness >= 0.8) and not any(r.kept for r in kept if r.likeness < 0.6)
+
+
 def test_fingerprints_estimate_shared_shingles(spark):
     a, b = " ".join(f"w{i}" for i in range(3000)), " ".join(f"w{i}" for i in range(1500, 4500))
     row = spark.createDataFrame([(a, b, None)], "a string, b string, c string")
